@@ -23,6 +23,11 @@ def parse_int(text: Column) -> Column:
     return F.when(text.rlike(INT_PATTERN), text.try_cast("int"))
 
 
+def parse_bigint(text: Column) -> Column:
+    """64-bit integer from sign-and-digits text; null when empty, malformed or out of range."""
+    return F.when(text.rlike(INT_PATTERN), text.try_cast("bigint"))
+
+
 def parse_double(text: Column) -> Column:
     """Double from plain decimal or exponent text; null otherwise."""
     return F.when(text.rlike(DOUBLE_PATTERN), text.try_cast("double"))
@@ -30,7 +35,7 @@ def parse_double(text: Column) -> Column:
 
 def parse_date(text: Column) -> Column:
     """Date from month/day/year text, zero padding optional; null unless a real calendar date."""
-    return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, F.lit(DATE_FORMAT)))
+    return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, DATE_FORMAT))
 
 
 def parse_string(text: Column) -> Column:
@@ -38,11 +43,11 @@ def parse_string(text: Column) -> Column:
     return F.when(text != "", text)
 
 
-_PARSERS = {"int": parse_int, "double": parse_double, "date": parse_date, "string": parse_string}
+_PARSERS = {"int": parse_int, "bigint": parse_bigint, "double": parse_double, "date": parse_date, "string": parse_string}
 
 
 def parse_value(text: Column, kind: str) -> Column:
-    """Parse ``text`` as ``kind`` (one of int, double, date, string)."""
+    """Parse ``text`` as ``kind`` (one of int, bigint, double, date, string)."""
     return _PARSERS[kind](text)
 
 

@@ -40,12 +40,18 @@ SALES_NAMES: list[str] = [name for name, _ in SALES_FIELDS]
 
 _SPARK_TYPES = {
     "int": T.IntegerType(),
+    "bigint": T.LongType(),
     "string": T.StringType(),
     "date": T.DateType(),
     "double": T.DoubleType(),
 }
 
-SALES_SCHEMA = T.StructType([T.StructField(name, _SPARK_TYPES[kind], True) for name, kind in SALES_FIELDS])
+def struct_type(fields: list[tuple[str, str]]) -> T.StructType:
+    """A nullable StructType for ``(name, kind)`` pairs."""
+    return T.StructType([T.StructField(name, _SPARK_TYPES[kind], True) for name, kind in fields])
+
+
+SALES_SCHEMA = struct_type(SALES_FIELDS)
 
 
 class MissingFieldError(ValueError):

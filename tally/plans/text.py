@@ -290,3 +290,21 @@ def keyword_count_by_lang(
 KEYWORD_COUNT_BY_LANG_SQL = (
     f"SELECT lang, word, count(*) AS count FROM ({DOCUMENT_TOKENS_SQL}) WHERE word IN ('the', 'and') GROUP BY 1, 2"
 )
+
+
+def frequent_words_approx(spark: SparkSession, tables_dir: str, share: float = 0.001) -> DataFrame:
+    """Tokens making up at least ``share`` of all tokens, with their counts.
+
+    The counts are exact, which meets any error bound: with partial aggregation an exact
+    count is one pass plus a shuffle of one row per distinct token and task, and the total
+    is a one-row scalar subquery that reuses that shuffle.
+    """
+    counts = kw.word_count(_lines(spark, tables_dir))
+    total = counts.select(F.sum("count")).scalar()
+    return counts.where(F.col("count") >= total * F.lit(share)).select("word", F.col("count").alias("est_count"))
+
+
+FREQUENT_WORDS_SQL = f"""
+WITH c AS ({WORD_COUNT_SQL})
+SELECT word, count AS est_count FROM c WHERE count >= 0.001 * (SELECT sum(count) FROM c)
+"""

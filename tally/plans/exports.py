@@ -284,3 +284,15 @@ WITH content AS (
 )
 SELECT c.file_name, g.first_file FROM content c JOIN groups g USING (body, n) WHERE g.copies > 1
 """
+
+
+def export_rejected_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export files whose header lacks a declared field, with the missing names in declared order."""
+    lines = ex.lines_table(_export_lines(spark, tables_dir))
+    return ex.rejected_files(ex.header_bindings(ex.table_headers(lines)))
+
+
+EXPORT_REJECTED_FILES_SQL = (
+    "WITH " + _DUCK_LINES + "," + _DUCK_BINDINGS
+    + "\nSELECT file_name, missing_fields FROM bindings WHERE len(missing_fields) > 0"
+)

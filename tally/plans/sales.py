@@ -497,3 +497,42 @@ def city_orders_quantiles_approx(spark: SparkSession, tables_dir: str, accuracy:
     return per_country.select(
         "country", "n_cities", F.col("q")[0].cast("bigint").alias("p50"), F.col("q")[1].cast("bigint").alias("p90")
     )
+
+
+def market_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units sold per (market, region) over all countries, with the city score's three scores."""
+    sales = _sales(spark, tables_dir).select("market", "region", "quantity")
+    return score_groups(sales, ["market", "region"])
+
+
+MARKET_SCORE_SQL = """
+WITH t AS (
+  SELECT market, region, CAST(sum(quantity) AS BIGINT) AS orders FROM store_orders GROUP BY market, region
+), m AS (SELECT max(orders) AS max_orders FROM t)
+SELECT t.market, t.region, t.orders, 2 / (1 + exp(-t.orders)) - 1 AS squash_score_orders,
+       tanh(t.orders) AS tanh_score_orders, m.max_orders,
+       CAST(floor(10 * t.orders / nullif(m.max_orders, 0)) AS BIGINT) AS score_orders
+FROM t, m
+"""
+
+
+def city_score_by_month(spark: SparkSession, tables_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """City scores of one country per order month (first day of the month), each month on its own peak."""
+    kept = filter_equals(_sales(spark, tables_dir), "country", country)
+    monthly = kept.select(F.trunc("order_date", "month").alias("order_month"), "state", "city", "quantity")
+    return score_groups(monthly, ["state", "city"], within=["order_month"])
+
+
+CITY_SCORE_BY_MONTH_SQL = """
+WITH t AS (
+  SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month, state, city,
+         CAST(sum(quantity) AS BIGINT) AS orders
+  FROM store_orders WHERE country = 'United States' GROUP BY 1, 2, 3
+), m AS (SELECT order_month, max(orders) AS max_orders FROM t GROUP BY 1)
+SELECT t.order_month, t.state, t.city, t.orders,
+       2 / (1 + exp(-t.orders)) - 1 AS squash_score_orders,
+       tanh(t.orders) AS tanh_score_orders,
+       m.max_orders,
+       CAST(floor(10 * t.orders / nullif(m.max_orders, 0)) AS BIGINT) AS score_orders
+FROM t JOIN m ON t.order_month IS NOT DISTINCT FROM m.order_month
+"""

@@ -39,6 +39,7 @@ def spark() -> SparkSession:
         .appName("tally-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", checkpoints)
         .getOrCreate()

@@ -33,6 +33,8 @@ CASES = [
     (sales.sql_over_view, sales.SQL_OVER_VIEW_SQL),
     (sales.sql_parameterised, sales.SQL_PARAMETERISED_SQL),
     (sales.customer_quantity_totals, sales.CUSTOMER_QUANTITY_TOTALS_SQL),
+    (sales.market_score, sales.MARKET_SCORE_SQL),
+    (sales.city_score_by_month, sales.CITY_SCORE_BY_MONTH_SQL),
     (text.keyword_count, text.KEYWORD_COUNT_SQL),
     (text.keyword_count_sql_parameterised, text.KEYWORD_COUNT_SQL),
     (text.word_count_examples, text.WORD_COUNT_EXAMPLES_SQL),
@@ -55,6 +57,7 @@ CASES = [
     (exports.export_bad_values, exports.EXPORT_BAD_VALUES_SQL),
     (exports.parse_date, exports.PARSE_DATE_SQL),
     (exports.export_duplicate_files, exports.EXPORT_DUPLICATE_FILES_SQL),
+    (exports.export_rejected_files, exports.EXPORT_REJECTED_FILES_SQL),
     (sinks.sink_single_file, sales.CITY_SCORE_SQL),
     (sinks.sink_overwrite, sales.CITY_SCORE_SQL),
     (sinks.city_score_partitioned_export, sales.CITY_SCORE_ALL_COUNTRIES_SQL),

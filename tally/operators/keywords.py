@@ -108,7 +108,7 @@ def keyword_count_reduce(
 
 
 KEYWORD_COUNT_VIEW_SQL = """
-SELECT t.word, count(t.word) AS count
+SELECT /*+ BROADCAST(k) */ t.word, count(t.word) AS count
 FROM tokens t LEFT SEMI JOIN keywords k ON t.word = k.keyword
 GROUP BY t.word
 """
@@ -119,8 +119,9 @@ def keyword_count_sql(
 ) -> DataFrame:
     """SQL form: tokens and keywords are named views; the match is a semi join in SQL.
 
-    The keyword view is built from the given values (never pasted into SQL text), and a semi
-    join against it plans as a broadcast hash join because it holds a handful of rows.
+    The keyword view is built from the given values (never pasted into SQL text). Its size is
+    the length of the keyword list, known on the driver, so the semi join is hinted to broadcast
+    it: the tokens are matched where they are produced and never shuffled.
     """
     kws = unique_keywords(keywords)
     tokens(lines, column).createOrReplaceTempView("tokens")

@@ -43,13 +43,15 @@ def header_bindings(headers: DataFrame, header: str = "header") -> DataFrame:
     ``accepted`` (nothing missing). A null header misses every field.
     """
     names = F.coalesce(F.split(F.col(header), FIELD_SEPARATOR, -1), F.array().cast("array<string>"))
-    lowered = F.transform(names, lambda n: F.lower(n))
+    split = headers.select("*", names.alias("_names"))
+    split = split.select("*", F.transform(F.col("_names"), lambda n: F.lower(n)).alias("_lowered"))
+    lowered = F.col("_lowered")
     declared = F.array(*[F.lit(n) for n in SALES_NAMES])
-    out = headers.select(
-        "*",
+    out = split.select(
+        *headers.columns,
         *[F.array_position(lowered, F.lit(n)).cast("int").alias(_pos(n)) for n in SALES_NAMES],
         F.filter(declared, lambda d: ~F.array_contains(lowered, d)).alias("missing_fields"),
-        F.filter(names, lambda n: ~F.array_contains(declared, F.lower(n))).alias("extra_fields"),
+        F.filter(F.col("_names"), lambda n: ~F.array_contains(declared, F.lower(n))).alias("extra_fields"),
     )
     return out.withColumn("accepted", F.size("missing_fields") == 0)
 
@@ -59,27 +61,34 @@ def raw_fields(fields: Column) -> dict[str, Column]:
     return {name: F.try_element_at(fields, F.col(_pos(name))) for name in SALES_NAMES}
 
 
-def bind_records(records: DataFrame, bindings: DataFrame, key: str, keep: list[Column]) -> DataFrame:
-    """Typed records of accepted files: the 24 declared columns followed by ``keep``.
+def _split_records(joined: DataFrame, keep: dict[str, Column]) -> DataFrame:
+    """Split each record at tabs once, as its own column, before the fields are picked out."""
+    positions = [F.col(_pos(n)) for n in SALES_NAMES]
+    kept = [col.alias(name) for name, col in keep.items()]
+    return joined.select(*kept, *positions, F.split(F.col("text"), FIELD_SEPARATOR, -1).alias("_fields"))
+
+
+def bind_records(records: DataFrame, bindings: DataFrame, key: str, keep: dict[str, Column]) -> DataFrame:
+    """Typed records of accepted files: the 24 declared columns followed by ``keep`` (name -> column).
 
     ``records`` holds ``key`` and ``text`` (the line without its final carriage return, never
     empty); ``bindings`` is :func:`header_bindings` output keyed by ``key``.
     """
     positions = bindings.where("accepted").select(key, *[_pos(n) for n in SALES_NAMES])
-    joined = join_small(records, positions, key)
-    raw = raw_fields(F.split(F.col("text"), FIELD_SEPARATOR, -1))
+    split = _split_records(join_small(records, positions, key), keep)
+    raw = raw_fields(F.col("_fields"))
     typed = [parse_value(raw[name], kind).alias(name) for name, kind in SALES_FIELDS]
-    return joined.select(*typed, *keep)
+    return split.select(*typed, *keep)
 
 
-def bad_values(records: DataFrame, bindings: DataFrame, key: str, keep: list[Column]) -> DataFrame:
+def bad_values(records: DataFrame, bindings: DataFrame, key: str, keep: list[str]) -> DataFrame:
     """One row per non-empty field text of an accepted file that is not a valid value.
 
     Columns: ``*keep, field, raw_value``; only typed (non-string) fields can be invalid.
     """
     positions = bindings.where("accepted").select(key, *[_pos(n) for n in SALES_NAMES])
-    joined = join_small(records, positions, key)
-    raw = raw_fields(F.split(F.col("text"), FIELD_SEPARATOR, -1))
+    joined = _split_records(join_small(records, positions, key), {k: F.col(k) for k in keep})
+    raw = raw_fields(F.col("_fields"))
     checks = [
         F.struct(F.lit(name).alias("field"), raw[name].alias("raw_value"), is_bad_value(raw[name], kind).alias("bad"))
         for name, kind in SALES_FIELDS
@@ -114,7 +123,7 @@ def ingest_table(export_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     lines = lines_table(export_lines)
     bindings = header_bindings(table_headers(lines))
-    keep = [F.col("file_name").alias("source_file"), F.col("line_no").alias("source_line")]
+    keep = {"source_file": F.col("file_name"), "source_line": F.col("line_no")}
     return bind_records(table_records(lines), bindings, "file_name", keep), bindings
 
 
@@ -177,7 +186,7 @@ def ingest_folder(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]
     seqs = bindings.where("accepted").select("_file", "_header_seq")
     body = join_small(lines, seqs, "_file").where((F.col("_seq") != F.col("_header_seq")) & (F.col("text") != ""))
     records = body.select("_file", "text")
-    typed = bind_records(records, bindings, "_file", [F.col("_file").alias("source_file")])
+    typed = bind_records(records, bindings, "_file", {"source_file": F.col("_file")})
     return typed, bindings.withColumnRenamed("_file", "file_name")
 
 

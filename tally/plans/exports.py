@@ -239,7 +239,7 @@ EXPORT_LINE_COUNTS_SQL = (
     "WITH "
     + _DUCK_LINES
     + """
-SELECT file_name, max(arrived_at) AS arrived_at, count(*) AS n_lines,
+SELECT file_name, max(arrived_at) AT TIME ZONE 'UTC' AS arrived_at, count(*) AS n_lines,
        count(*) FILTER (WHERE line_no > 1 AND text <> '') AS n_records
 FROM lines GROUP BY file_name"""
 )

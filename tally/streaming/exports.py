@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,24 +81,37 @@ def city_score_stream(
 ) -> StreamingQuery:
     """Keep one country's city score current in ``output_dir`` as export files land.
 
-    Each batch writes its partial (state, city) unit totals under ``work_dir``; the published
-    score table is then recomputed from all partial totals - one small row per city and batch
-    - and replaces ``output_dir``.
+    Batch ``n`` adds its (state, city) unit totals to the running totals left by batch
+    ``n - 1`` and writes the sum as running totals ``n`` under ``work_dir``; the published score
+    table is derived from them and replaces ``output_dir``. Each batch therefore costs one row
+    per city, however many batches came before, and a replayed batch rewrites the same folders.
     """
-    totals_dir = os.path.join(work_dir, "totals")
+    totals_dir = os.path.join(work_dir, "running_totals")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         typed, _ = ex.ingest_table(batch)
         kept = filter_equals(typed.select("country", "state", "city", "quantity"), "country", country)
-        partial = kept.groupBy("state", "city").agg(F.sum("quantity").alias("quantity"))
-        partial.write.mode("overwrite").parquet(_batch_dir(totals_dir, batch_id))
-        scores = score_groups(read_batches(spark, totals_dir), ["state", "city"])
+        added = kept.select("state", "city", "quantity")
+        previous = _read_if_present(spark, _batch_dir(totals_dir, batch_id - 1)) if batch_id > 0 else None
+        if previous is not None:
+            added = added.unionByName(previous)
+        running = added.groupBy("state", "city").agg(F.sum("quantity").alias("quantity"))
+        running.write.mode("overwrite").parquet(_batch_dir(totals_dir, batch_id))
+        scores = score_groups(spark.read.parquet(_batch_dir(totals_dir, batch_id)), ["state", "city"])
         scores.write.mode("overwrite").parquet(output_dir)
 
     stream = landing_stream(spark, landing_dir, EXPORT_LINES_SCHEMA, files_per_batch)
     return _start(stream, update, checkpoint_dir, available_now)
 
 
+def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet folder at ``path``, or None when no earlier batch wrote it."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def late_export_rows(
     spark: SparkSession,
     landing_dir: str,

@@ -204,24 +204,25 @@ FROM ({WORD_COUNT_SQL}) ORDER BY count DESC, word LIMIT 20
 def token_stats_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file: lines, tokens, empty tokens and distinct tokens.
 
-    Line figures come from one aggregate over the lines; the distinct count from an aggregate
-    on (file, word) followed by one on the file - both partial, so a file holding a third of
-    all lines is folded inside each task.
+    The lines are tokenised once: occurrences are counted per (file, word) - a partial
+    aggregate, so a file holding a third of all lines and its hot words are folded inside each
+    task - and the per-file token, empty-token and distinct-token figures are sums and counts
+    over those rows. Line counts come from a separate aggregate that reads no text.
     """
     lines = _lines(spark, tables_dir)
-    toks = split_tokens(F.col("value"))
-    per_line = lines.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.sum(F.size(toks)).cast("bigint").alias("n_tokens"),
-        F.sum(F.size(F.filter(toks, lambda t: t == ""))).cast("bigint").alias("n_empty_tokens"),
+    per_word = kw.word_count(lines, keep=["file_name"])
+    per_file = per_word.groupBy("file_name").agg(
+        F.sum("count").alias("n_tokens"),
+        F.sum(F.when(F.col("word") == "", F.col("count")).otherwise(F.lit(0))).alias("n_empty_tokens"),
+        F.count(F.lit(1)).alias("n_distinct_tokens"),
     )
-    distinct = (
-        kw.tokens(lines, keep=["file_name"]).select("file_name", "word").distinct()
-        .groupBy("file_name").agg(F.count(F.lit(1)).alias("n_distinct_tokens"))
-    )
-    return per_line.join(distinct, "file_name", "left").select(
-        "file_name", "n_lines", F.coalesce("n_tokens", F.lit(0)).alias("n_tokens"),
-        F.coalesce("n_empty_tokens", F.lit(0)).alias("n_empty_tokens"),
+    line_counts = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines"))
+    joined = line_counts.join(per_file, "file_name", "left")
+    return joined.select(
+        "file_name",
+        "n_lines",
+        F.coalesce("n_tokens", F.lit(0)).cast("bigint").alias("n_tokens"),
+        F.coalesce("n_empty_tokens", F.lit(0)).cast("bigint").alias("n_empty_tokens"),
         F.coalesce("n_distinct_tokens", F.lit(0)).cast("bigint").alias("n_distinct_tokens"),
     )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tally.plans import exports, sales, sinks, text
@@ -71,6 +73,27 @@ def test_job_equals_reference_sql(spark, sf01, duck, job, sql):
     assert as_multiset(got) == as_multiset(want)
 
 
+@pytest.fixture(scope="module")
+def odd_tables(data_dir):
+    import duckdb
+
+    folder = os.path.join(data_dir, "odd")
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for table in ["store_orders", "text_lines", "export_lines", "keyword_lists", "documents"]:
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
+    return folder, con
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
+def test_job_equals_reference_sql_on_odd_rows(spark, odd_tables, job, sql):
+    """The same check over tables with extra nulls, repeated rows and repeated keys."""
+    folder, con = odd_tables
+    got = rows_of(job(spark, folder).collect())
+    want = rows_of(con.execute(sql).fetchall())
+    assert as_multiset(got) == as_multiset(want)
+
+
 def test_sorted_jobs_return_rows_in_key_order(spark, sf01, duck):
     for job, sql in [(sales.city_score, sales.CITY_SCORE_SQL), (sales.sort_by_keys, sales.SORT_BY_KEYS_SQL),
                      (sales.city_score_sql, sales.CITY_SCORE_SQL), (sinks.sink_single_file, sales.CITY_SCORE_SQL)]:

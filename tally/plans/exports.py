@@ -146,7 +146,7 @@ def read_score_file(spark: SparkSession, folder: str) -> DataFrame:
     return read_tsv(spark, folder, SCORE_FIELDS)
 
 
-# --- reference SQL (DuckDB) for the export jobs ------------------------------------------------
+# --- the export jobs in DuckDB SQL -------------------------------------------------------------
 
 _DUCK_LINES = """
 lines AS (

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tally.functions.scores import squash as squash_curve
 from tally.functions.scores import tanh_score as tanh_curve
@@ -133,6 +134,11 @@ FROM t JOIN m ON t.year IS NOT DISTINCT FROM m.year
 """
 
 
+def _city_totals_frame(spark: SparkSession, tables_dir: str, country: str) -> DataFrame:
+    """One country's rows, reduced to the three columns the city totals need."""
+    return filter_equals(_sales(spark, tables_dir), "country", country).select("state", "city", "quantity")
+
+
 def city_score_top_cities(
     spark: SparkSession, tables_dir: str, country: str = DEFAULT_COUNTRY, k: int = 10
 ) -> DataFrame:
@@ -140,30 +146,14 @@ def city_score_top_cities(
 
     Ties on units are broken by state, then city, ascending with nulls first. The top k come
     from ``orderBy(...).limit(k)``, which Spark runs as a per-task top-k merged once, so no task
-    ever holds more than k candidate rows per input partition.
+    ever holds more than k candidate rows per input partition; ranks are then numbered over
+    those k rows only.
     """
-    scored = score_groups(
-        _city_totals_frame(spark, tables_dir, country), ["state", "city"], order=False
-    )
-    ranked = (
-        scored.where(F.col("orders").isNotNull())
-        .orderBy(F.col("orders").desc(), F.col("state").asc_nulls_first(), F.col("city").asc_nulls_first())
-        .limit(k)
-    )
-    return _rank(ranked, [F.col("orders").desc(), F.col("state").asc_nulls_first(), F.col("city").asc_nulls_first()]).select(
-        "rank", "state", "city", "orders", "score_orders"
-    )
-
-
-def _city_totals_frame(spark: SparkSession, tables_dir: str, country: str) -> DataFrame:
-    return filter_equals(_sales(spark, tables_dir), "country", country).select("state", "city", "quantity")
-
-
-def _rank(limited: DataFrame, order) -> DataFrame:
-    """Number the rows of an already limited (k-row) frame 1..k in ``order``."""
-    from pyspark.sql.window import Window
-
-    return limited.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    scored = score_groups(_city_totals_frame(spark, tables_dir, country), ["state", "city"], order=False)
+    order = [F.col("orders").desc(), F.col("state").asc_nulls_first(), F.col("city").asc_nulls_first()]
+    top = scored.where(F.col("orders").isNotNull()).orderBy(*order).limit(k)
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    return ranked.select("rank", "state", "city", "orders", "score_orders")
 
 
 CITY_SCORE_TOP_CITIES_SQL = """

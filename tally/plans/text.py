@@ -28,7 +28,7 @@ def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents")
 
 
-# DuckDB form of the tokenising rule, shared by the reference SQL of the text jobs.
+# DuckDB form of the tokenising rule, shared by the DuckDB SQL of the text jobs.
 TOKENS_SQL = """
 SELECT file_name, line_no, unnest(string_split(rtrim(value, ' '), ' ')) AS word
 FROM text_lines

@@ -1,4 +1,4 @@
-"""Every job with reference SQL gives the rows DuckDB gives over the same tables."""
+"""Every job written also in DuckDB SQL gives the rows DuckDB gives over the same tables."""
 
 from __future__ import annotations
 
@@ -67,7 +67,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_job_equals_reference_sql(spark, sf01, duck, job, sql):
+def test_job_equals_duckdb_sql(spark, sf01, duck, job, sql):
     got = rows_of(job(spark, sf01).collect())
     want = rows_of(duck.execute(sql).fetchall())
     assert as_multiset(got) == as_multiset(want)
@@ -86,7 +86,7 @@ def odd_tables(data_dir):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_job_equals_reference_sql_on_odd_rows(spark, odd_tables, job, sql):
+def test_job_equals_duckdb_sql_on_odd_rows(spark, odd_tables, job, sql):
     """The same check over tables with extra nulls, repeated rows and repeated keys."""
     folder, con = odd_tables
     got = rows_of(job(spark, folder).collect())

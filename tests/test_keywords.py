@@ -32,7 +32,7 @@ ODD_LINES = RHYME + [
 
 
 def brute_force_counts(lines, keywords):
-    """Reference tokeniser in plain Python: Java's String.split(" ") rules."""
+    """Plain-Python tokeniser following Java's String.split(" ") rules."""
     counts = collections.Counter()
     for line in lines:
         if line is None:

@@ -1,4 +1,4 @@
-"""Property tests: tokeniser and band against plain-Python references on generated input."""
+"""Property tests: tokeniser and band against plain-Python versions on generated input."""
 
 from __future__ import annotations
 

@@ -136,12 +136,14 @@ def late_export_rows(
         arrivals = batch.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
         rows = ex.join_small(typed, arrivals.withColumnRenamed("file_name", "source_file"), "source_file")
         month = F.trunc("order_date", "month")
-        closes = F.date_add(F.last_day("order_date"), lateness_days + 1).cast("timestamp")
+        # The month closes at UTC midnight after its last day plus the lateness limit; epoch
+        # arithmetic keeps that instant independent of the session time zone.
+        closes_at = (F.unix_date(F.last_day("order_date")) + F.lit(lateness_days + 1)) * F.lit(86400)
         marked = rows.select(
             "*",
             month.alias("order_month"),
             F.when(F.col("order_date").isNull(), F.lit("no order date"))
-            .when(F.col("arrived_at") >= closes, F.lit("month closed"))
+            .when(F.unix_seconds("arrived_at") >= closes_at, F.lit("month closed"))
             .alias("late_reason"),
         )
         late = marked.where(F.col("late_reason").isNotNull())

@@ -172,11 +172,11 @@ def folder_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def folder_headers(lines: DataFrame) -> DataFrame:
-    """``_file, header, _header_seq``: the first line of each file."""
+    """``_file, header, _header_seq``: the first line of each file, without a byte order mark."""
     starts = lines.where(F.col("_block") == 0)
-    return starts.groupBy("_file").agg(
-        F.min_by("text", "_seq").alias("header"), F.min("_seq").alias("_header_seq")
-    )
+    firsts = starts.groupBy("_file").agg(F.min_by("text", "_seq").alias("header"), F.min("_seq").alias("_header_seq"))
+    # A file saved with a UTF-8 byte order mark carries it before its first field name.
+    return firsts.withColumn("header", F.regexp_replace("header", "^\ufeff", ""))
 
 
 def ingest_folder(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:

@@ -91,6 +91,14 @@ def test_folder_form_equals_table_form(spark, tmp_path):
     assert rejected == {"d.tsv"}
 
 
+def test_folder_form_ignores_byte_order_mark(spark, tmp_path):
+    folder = tmp_path / "bom"
+    folder.mkdir()
+    (folder / "x.tsv").write_bytes(("\ufeff" + HEADER + "\n" + _record(row_id="4", quantity="2") + "\n").encode("utf-8"))
+    typed, bindings = ex.ingest_folder(spark, str(folder))
+    assert [(r.row_id, r.quantity) for r in typed.collect()] == [(4, 2)]
+
+
 def test_folder_form_finds_headers_across_many_splits(spark, tmp_path):
     # One file large enough to be read in several splits; only its first line is a header.
     folder = tmp_path / "big"

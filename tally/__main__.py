@@ -6,6 +6,10 @@ Jobs:
   files at INPUT, printed side by side; MASTER is the cluster address (``local[4]``, ``yarn``...).
 * ``city-score-report --input DIR --output DIR [--country C] [--master M]`` - export files in,
   one sorted tab-separated score file out; prints the number of records read.
+* ``keyword-stream --landing DIR --output DIR --checkpoint DIR [--keyword K ...] [--once]`` -
+  keep keyword counts current as Parquet line files land; ``--once`` takes what is there and stops.
+* ``export-stream --landing DIR --table DIR --rejected DIR --checkpoint DIR [--once]`` - load
+  export files into the typed table as they land, each exactly once.
 """
 
 from __future__ import annotations
@@ -39,6 +43,22 @@ def main(argv: list[str] | None = None) -> int:
     report.add_argument("--country", default="United States")
     report.add_argument("--master", default=None)
 
+    ks = jobs.add_parser("keyword-stream", help="keep keyword counts current as line files land")
+    ks.add_argument("--landing", required=True)
+    ks.add_argument("--output", required=True)
+    ks.add_argument("--checkpoint", required=True)
+    ks.add_argument("--keyword", action="append", dest="keywords")
+    ks.add_argument("--once", action="store_true", help="process the files present, then stop")
+    ks.add_argument("--master", default=None)
+
+    es = jobs.add_parser("export-stream", help="load export files into the typed table as they land")
+    es.add_argument("--landing", required=True)
+    es.add_argument("--table", required=True)
+    es.add_argument("--rejected", required=True)
+    es.add_argument("--checkpoint", required=True)
+    es.add_argument("--once", action="store_true", help="process the files present, then stop")
+    es.add_argument("--master", default=None)
+
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(message)s")
 
@@ -49,11 +69,29 @@ def main(argv: list[str] | None = None) -> int:
         spark = _session(args.master, "tally-word-count")
         result = run_all_forms(spark, read_lines(spark, args.input), args.keywords or DEFAULT_KEYWORDS)
         result.orderBy("form", "word").show(truncate=False)
-    else:
+    elif args.job == "city-score-report":
         from tally.plans.exports import city_score_report
 
         spark = _session(args.master, "tally-city-score-report")
         city_score_report(spark, args.input, args.output, args.country).show(10, truncate=False)
+    elif args.job == "keyword-stream":
+        from tally.operators.keywords import DEFAULT_KEYWORDS
+        from tally.streaming.keywords import keyword_count_stream
+
+        spark = _session(args.master, "tally-keyword-stream")
+        query = keyword_count_stream(
+            spark, args.landing, args.output, args.checkpoint, args.keywords or DEFAULT_KEYWORDS,
+            files_per_batch=None, available_now=args.once,
+        )
+        query.awaitTermination()
+    else:
+        from tally.streaming.exports import export_ingest_stream
+
+        spark = _session(args.master, "tally-export-stream")
+        query = export_ingest_stream(
+            spark, args.landing, args.table, args.rejected, args.checkpoint, files_per_batch=None, available_now=args.once
+        )
+        query.awaitTermination()
     spark.stop()
     return 0
 

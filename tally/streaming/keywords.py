@@ -11,6 +11,7 @@ replacing the output folder, which makes a replayed batch harmless.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,14 +47,37 @@ def publish_to(output_dir: str):
     return publish
 
 
-def _start(counts: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+# Partitions of the counting state. The state holds one row per keyword (per hour), so a few
+# partitions are plenty; Spark fixes the number in the checkpoint when a query first starts.
+STATE_PARTITIONS = 8
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, n: int | None):
+    """Set the shuffle partition count while a query starts; the query keeps its own copy."""
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def _start(
+    counts: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool, state_partitions: int | None
+) -> StreamingQuery:
     writer = (
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(publish_to(output_dir))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    with _shuffle_partitions(counts.sparkSession, state_partitions):
+        return writer.start()
 
 
 def keyword_count_stream(
@@ -64,6 +88,7 @@ def keyword_count_stream(
     keywords: Sequence[str] = DEFAULT_KEYWORDS,
     files_per_batch: int | None = 1,
     available_now: bool = True,
+    state_partitions: int | None = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Start the incremental keyword count; the current ``word, count`` table is in ``output_dir``.
 
@@ -72,7 +97,7 @@ def keyword_count_stream(
     """
     lines = landing_stream(spark, landing_dir, TEXT_LINES_SCHEMA, files_per_batch)
     counts = matching_tokens(lines, keywords).groupBy("word").count()
-    return _start(counts, output_dir, checkpoint_dir, available_now)
+    return _start(counts, output_dir, checkpoint_dir, available_now, state_partitions)
 
 
 def keyword_count_hourly(
@@ -83,6 +108,7 @@ def keyword_count_hourly(
     keywords: Sequence[str] = DEFAULT_KEYWORDS,
     files_per_batch: int | None = 1,
     available_now: bool = True,
+    state_partitions: int | None = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Keyword counts per UTC hour of file arrival: ``window_start, word, count``.
 
@@ -93,4 +119,4 @@ def keyword_count_hourly(
     hits = matching_tokens(lines, keywords, keep=["arrived_at"])
     counts = hits.groupBy(F.window("arrived_at", "1 hour").alias("w"), "word").count()
     shaped = counts.select(F.col("w.start").alias("window_start"), "word", "count")
-    return _start(shaped, output_dir, checkpoint_dir, available_now)
+    return _start(shaped, output_dir, checkpoint_dir, available_now, state_partitions)

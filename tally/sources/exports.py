@@ -68,14 +68,16 @@ def _split_records(joined: DataFrame, keep: dict[str, Column]) -> DataFrame:
     return joined.select(*kept, *positions, F.split(F.col("text"), FIELD_SEPARATOR, -1).alias("_fields"))
 
 
-def bind_records(records: DataFrame, bindings: DataFrame, key: str, keep: dict[str, Column]) -> DataFrame:
+def bind_records(
+    records: DataFrame, bindings: DataFrame, key: str, keep: dict[str, Column], store: bool = True
+) -> DataFrame:
     """Typed records of accepted files: the 24 declared columns followed by ``keep`` (name -> column).
 
     ``records`` holds ``key`` and ``text`` (the line without its final carriage return, never
     empty); ``bindings`` is :func:`header_bindings` output keyed by ``key``.
     """
     positions = bindings.where("accepted").select(key, *[_pos(n) for n in SALES_NAMES])
-    split = _split_records(join_small(records, positions, key), keep)
+    split = _split_records(join_small(records, positions, key, store=store), keep)
     raw = raw_fields(F.col("_fields"))
     typed = [parse_value(raw[name], kind).alias(name) for name, kind in SALES_FIELDS]
     return split.select(*typed, *keep)
@@ -116,15 +118,17 @@ def table_records(lines: DataFrame) -> DataFrame:
     return lines.where((F.col("line_no") > 1) & (F.col("text") != ""))
 
 
-def ingest_table(export_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def ingest_table(export_lines: DataFrame, store: bool = True) -> tuple[DataFrame, DataFrame]:
     """Typed records and per-file bindings from an export lines table.
 
-    Records carry ``source_file`` and ``source_line`` after the 24 declared columns.
+    Records carry ``source_file`` and ``source_line`` after the 24 declared columns. With
+    ``store`` the per-file positions are computed once and kept in the checkpoint folder
+    (see :func:`tally.operators.joins.stored`); micro-batches of a stream skip that.
     """
     lines = lines_table(export_lines)
     bindings = header_bindings(table_headers(lines))
     keep = {"source_file": F.col("file_name"), "source_line": F.col("line_no")}
-    return bind_records(table_records(lines), bindings, "file_name", keep), bindings
+    return bind_records(table_records(lines), bindings, "file_name", keep, store=store), bindings
 
 
 def file_stats(export_lines: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ def export_ingest_stream(
     """Append each batch's typed records to ``table_dir`` and its rejected files to ``rejected_dir``."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        typed, bindings = ex.ingest_table(batch)
+        typed, bindings = ex.ingest_table(batch, store=False)
         typed.write.mode("overwrite").parquet(_batch_dir(table_dir, batch_id))
         ex.rejected_files(bindings).write.mode("overwrite").parquet(_batch_dir(rejected_dir, batch_id))
 
@@ -89,7 +89,7 @@ def city_score_stream(
     totals_dir = os.path.join(work_dir, "running_totals")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        typed, _ = ex.ingest_table(batch)
+        typed, _ = ex.ingest_table(batch, store=False)
         kept = filter_equals(typed.select("country", "state", "city", "quantity"), "country", country)
         added = kept.select("state", "city", "quantity")
         previous = _read_if_present(spark, _batch_dir(totals_dir, batch_id - 1)) if batch_id > 0 else None
@@ -132,9 +132,9 @@ def late_export_rows(
     """
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        typed, _ = ex.ingest_table(batch)
+        typed, _ = ex.ingest_table(batch, store=False)
         arrivals = batch.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
-        rows = ex.join_small(typed, arrivals.withColumnRenamed("file_name", "source_file"), "source_file")
+        rows = ex.join_small(typed, arrivals.withColumnRenamed("file_name", "source_file"), "source_file", store=False)
         month = F.trunc("order_date", "month")
         # The month closes at UTC midnight after its last day plus the lateness limit; epoch
         # arithmetic keeps that instant independent of the session time zone.

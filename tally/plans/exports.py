@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tally.functions.parse import parse_date as parse_date_text
 from tally.operators.scoring import city_score
 from tally.sources import exports as ex
-from tally.sources.schema import SALES_NAMES
+from tally.sources.schema import SALES_FIELDS, SALES_NAMES
 from tally.sources.tables import fresh_dir, read_table
 from tally.sources.tsv import read_tsv, write_tsv
 
@@ -55,12 +55,16 @@ def load_exports(spark: SparkSession, export_lines: DataFrame, table_dir: str) -
 def export_ingest(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
     """Load every accepted export file into a typed table; returns the table as written."""
     table_dir = table_dir or fresh_dir(spark, "export-ingest")
-    table, rejected = load_exports(spark, _export_lines(spark, tables_dir), table_dir)
+    table, _rejected = load_exports(spark, _export_lines(spark, tables_dir), table_dir)
     return table
 
 
 def export_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed export records without writing them (lazy): 24 columns, source_file, source_line."""
+    """Typed export records without writing them: 24 columns, source_file, source_line.
+
+    The small per-file position table is computed when the plan is built; the records
+    themselves stay lazy.
+    """
     return ex.ingest_table(_export_lines(spark, tables_dir))[0]
 
 
@@ -202,19 +206,13 @@ def _duck_parse(name: str, kind: str) -> str:
     return f"nullif({r}, '')"
 
 
-def _duck_sales_fields():
-    from tally.sources.schema import SALES_FIELDS
-
-    return SALES_FIELDS
-
-
 EXPORT_INGEST_SQL = (
     "WITH "
     + _DUCK_LINES
     + ","
     + _DUCK_BINDINGS
     + "\nSELECT "
-    + ", ".join(f"{_duck_parse(n, k)} AS {n}" for n, k in _duck_sales_fields())
+    + ", ".join(f"{_duck_parse(n, k)} AS {n}" for n, k in SALES_FIELDS)
     + ", file_name AS source_file, line_no AS source_line FROM raw"
 )
 
@@ -253,7 +251,7 @@ EXPORT_BAD_VALUES_SQL = (
     + "\nUNION ALL\n".join(
         f"SELECT file_name, line_no, '{n}' AS field, r_{n} AS raw_value FROM raw "
         f"WHERE r_{n} IS NOT NULL AND r_{n} <> '' AND ({_duck_parse(n, k)}) IS NULL"
-        for n, k in _duck_sales_fields()
+        for n, k in SALES_FIELDS
         if k != "string"
     )
 )

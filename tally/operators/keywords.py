@@ -46,6 +46,11 @@ def _may_hold_any(line: Column, keywords: Sequence[str]) -> Column:
     return functools.reduce(lambda a, b: a | b, [line.contains(k) for k in keywords])
 
 
+def may_hold_any_keyword(df: DataFrame, column: str, keywords: Sequence[str]) -> DataFrame:
+    """Rows whose ``column`` contains at least one keyword as a substring (a cheap superset test)."""
+    return df.where(_may_hold_any(F.col(column), unique_keywords(keywords)))
+
+
 def document_lines(documents: DataFrame, text: str = "text", keep: Sequence[str] = ()) -> DataFrame:
     """One row per line of each multi-line text (split at CRLF, CR or LF); column ``value``."""
     return documents.select(*keep, F.explode(split_lines(F.col(text))).alias("value"))

@@ -134,7 +134,7 @@ def keyword_line_hits(spark: SparkSession, tables_dir: str, keywords: Sequence[s
     """Lines holding at least one keyword, with their number of keyword tokens. No shuffle."""
     lines = _lines(spark, tables_dir)
     kws = kw.unique_keywords(keywords)
-    candidates = lines.where(kw._may_hold_any(F.col("value"), kws))
+    candidates = kw.may_hold_any_keyword(lines, "value", kws)
     counted = candidates.select("file_name", "line_no", kw.keyword_hits(F.col("value"), kws).cast("bigint").alias("hits"))
     return counted.where(F.col("hits") > 0)
 
@@ -271,8 +271,12 @@ WORD_COUNT_DOCUMENTS_SQL = f"SELECT word, count(*) AS count FROM ({DOCUMENT_TOKE
 def keyword_count_documents(
     spark: SparkSession, tables_dir: str, keywords: Sequence[str] = DOCUMENT_KEYWORDS
 ) -> DataFrame:
-    """Keyword count over multi-line documents ('The' is not 'the')."""
-    return kw.keyword_count(_document_lines(spark, tables_dir), keywords)
+    """Keyword count over multi-line documents ('The' is not 'the').
+
+    Documents that hold no keyword as a substring are dropped before their lines are split.
+    """
+    docs = kw.may_hold_any_keyword(_documents(spark, tables_dir), "text", keywords)
+    return kw.keyword_count(kw.document_lines(docs), keywords)
 
 
 KEYWORD_COUNT_DOCUMENTS_SQL = (
@@ -284,7 +288,8 @@ def keyword_count_by_lang(
     spark: SparkSession, tables_dir: str, keywords: Sequence[str] = DOCUMENT_KEYWORDS
 ) -> DataFrame:
     """Keyword counts per document language (null a language of its own)."""
-    hits = kw.matching_tokens(_document_lines(spark, tables_dir, keep=["lang"]), keywords, keep=["lang"])
+    docs = kw.may_hold_any_keyword(_documents(spark, tables_dir), "text", keywords)
+    hits = kw.matching_tokens(kw.document_lines(docs, keep=["lang"]), keywords, keep=["lang"])
     return hits.groupBy("lang", "word").count()
 
 

@@ -127,3 +127,29 @@ def test_duplicate_files_by_content(spark):
     df = spark.createDataFrame(rows, "file_name string, line_no long, line string, arrived_at timestamp")
     got = {(r.file_name, r.first_file) for r in ex.duplicate_files(df).collect()}
     assert got == {("x.tsv", "w.tsv"), ("x-resent.tsv", "w.tsv"), ("w.tsv", "w.tsv")}
+
+
+def test_city_score_report_end_to_end(spark, tmp_path):
+    from tally.plans.exports import city_score_report
+
+    folder = tmp_path / "in"
+    folder.mkdir()
+    us = {"country": "United States"}
+    # Export files made up for the test: one plain, one CRLF and re-sent, one rejected.
+    files = {
+        "a.tsv": [HEADER, _record(**us, state="Texas", city="Waco", quantity="3"), _record(**us, state="Ohio", city="Kent", quantity="5")],
+        "a-resent.tsv": [HEADER, _record(**us, state="Texas", city="Waco", quantity="3")],
+        "b.tsv": [line + "\r" for line in [HEADER.upper(), _record(**us, state="", city="Nowhere", quantity="x"), _record(country="Canada", state="Ontario", city="Toronto", quantity="9")]],
+        "c.tsv": [HEADER.replace("\tquantity", ""), _record(**us, state="Texas", city="Waco")],
+    }
+    for name, lines in files.items():
+        (folder / name).write_text("".join(line + "\n" for line in lines))
+    out = tmp_path / "out"
+    out.mkdir()
+    (out / "stale.csv").write_text("old output\n")
+    rows = [tuple(r) for r in city_score_report(spark, str(folder), str(out), work_dir=str(tmp_path / "work")).collect()]
+    assert [(r[0], r[1], r[2], r[6]) for r in rows] == [(None, "Nowhere", None, None), ("Ohio", "Kent", 5, 8), ("Texas", "Waco", 6, 10)]
+    parts = [p for p in os.listdir(out) if p.startswith("part-")]
+    assert len(parts) == 1 and not (out / "stale.csv").exists()
+    text = (out / parts[0]).read_text().splitlines()
+    assert text[0].startswith("state\tcity\torders") and len(text) == 4

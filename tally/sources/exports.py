@@ -22,10 +22,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.functions.parse import is_bad_value, parse_value
+from tally.functions.parse import is_bad_value
 from tally.functions.tokens import drop_final_cr
 from tally.operators.joins import join_small
-from tally.sources.schema import SALES_FIELDS, SALES_NAMES
+from tally.sources.schema import SALES_FIELDS, SALES_NAMES, parse_columns
 
 FIELD_SEPARATOR = "\t"
 
@@ -78,9 +78,7 @@ def bind_records(
     """
     positions = bindings.where("accepted").select(key, *[_pos(n) for n in SALES_NAMES])
     split = _split_records(join_small(records, positions, key, store=store), keep)
-    raw = raw_fields(F.col("_fields"))
-    typed = [parse_value(raw[name], kind).alias(name) for name, kind in SALES_FIELDS]
-    return split.select(*typed, *keep)
+    return parse_columns(split, raw_fields(F.col("_fields")), SALES_FIELDS, keep=list(keep))
 
 
 def bad_values(records: DataFrame, bindings: DataFrame, key: str, keep: list[str]) -> DataFrame:

@@ -15,24 +15,25 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared work folder: the session's ``spark.checkpoint.dir``.
+    """The cluster's shared work folder: the session's checkpoint directory.
 
     A folder every executor can reach is needed for staged output, checkpoints and written
-    tables. When the setting is absent and Spark runs in local mode, a fresh folder under the
-    system temporary directory is set as the checkpoint directory and used instead; on a
-    cluster the setting is required, since a machine-local folder is not shared.
+    tables. It is the SparkContext's checkpoint directory, or else the ``spark.checkpoint.dir``
+    setting, which is then registered as the checkpoint directory. When neither is there and
+    Spark runs in local mode, a fresh folder under the system temporary directory is used; on
+    a cluster the setting is required, since a machine-local folder is not shared.
     """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="tally-")
-    spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir() or root
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        root = tempfile.mkdtemp(prefix="tally-")
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir() or root
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.parse import is_bad_value
 from tally.functions.tokens import drop_final_cr
-from tally.operators.joins import join_small
+from tally.operators.joins import join_small, stored
 from tally.sources.schema import SALES_FIELDS, SALES_NAMES, parse_columns
 
 FIELD_SEPARATOR = "\t"
@@ -74,10 +74,16 @@ def bind_records(
     """Typed records of accepted files: the 24 declared columns followed by ``keep`` (name -> column).
 
     ``records`` holds ``key`` and ``text`` (the line without its final carriage return, never
-    empty); ``bindings`` is :func:`header_bindings` output keyed by ``key``.
+    empty); ``bindings`` is :func:`header_bindings` output keyed by ``key``. With ``store`` the
+    positions are stored before their size is checked (pass False when ``bindings`` already is).
     """
     positions = bindings.where("accepted").select(key, *[_pos(n) for n in SALES_NAMES])
-    split = _split_records(join_small(records, positions, key, store=store), keep)
+    return typed_records(join_small(records, positions, key, store=store), keep)
+
+
+def typed_records(joined: DataFrame, keep: dict[str, Column]) -> DataFrame:
+    """Parse records already joined with their file's ``_pos_<field>`` columns."""
+    split = _split_records(joined, keep)
     return parse_columns(split, raw_fields(F.col("_fields")), SALES_FIELDS, keep=list(keep))
 
 
@@ -120,13 +126,16 @@ def ingest_table(export_lines: DataFrame, store: bool = True) -> tuple[DataFrame
     """Typed records and per-file bindings from an export lines table.
 
     Records carry ``source_file`` and ``source_line`` after the 24 declared columns. With
-    ``store`` the per-file positions are computed once and kept in the checkpoint folder
-    (see :func:`tally.operators.joins.stored`); micro-batches of a stream skip that.
+    ``store`` the per-file bindings are computed once and kept in the checkpoint folder (see
+    :func:`tally.operators.joins.stored`), so the records, their size check and the rejected-file
+    list all reuse them; micro-batches of a stream skip that.
     """
     lines = lines_table(export_lines)
     bindings = header_bindings(table_headers(lines))
+    if store:
+        bindings = stored(bindings)
     keep = {"source_file": F.col("file_name"), "source_line": F.col("line_no")}
-    return bind_records(table_records(lines), bindings, "file_name", keep, store=store), bindings
+    return bind_records(table_records(lines), bindings, "file_name", keep, store=False), bindings
 
 
 def file_stats(export_lines: DataFrame) -> DataFrame:
@@ -182,13 +191,17 @@ def folder_headers(lines: DataFrame) -> DataFrame:
 
 
 def ingest_folder(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Typed records (24 declared columns plus ``source_file``) and bindings from a folder of exports."""
+    """Typed records (24 declared columns plus ``source_file``) and bindings from a folder of exports.
+
+    The first split of every file is read once to find its header and bind it; the stored
+    bindings are then joined to all lines, whose header rows are dropped by their sequence id.
+    """
     lines = folder_lines(spark, path)
-    bindings = header_bindings(folder_headers(lines))
-    seqs = bindings.where("accepted").select("_file", "_header_seq")
-    body = join_small(lines, seqs, "_file").where((F.col("_seq") != F.col("_header_seq")) & (F.col("text") != ""))
-    records = body.select("_file", "text")
-    typed = bind_records(records, bindings, "_file", {"source_file": F.col("_file")})
+    bindings = stored(header_bindings(folder_headers(lines)))
+    accepted = bindings.where("accepted").select("_file", "_header_seq", *[_pos(n) for n in SALES_NAMES])
+    joined = join_small(lines, accepted, "_file", store=False)
+    body = joined.where((F.col("_seq") != F.col("_header_seq")) & (F.col("text") != ""))
+    typed = typed_records(body, {"source_file": F.col("_file")})
     return typed, bindings.withColumnRenamed("_file", "file_name")
 
 

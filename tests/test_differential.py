@@ -132,3 +132,27 @@ def test_approximate_answers_are_within_bounds(spark, sf01, duck):
             target = math.ceil(p * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert any(abs(r - target) <= max(1, 0.01 * n) for r in ranks), (country, p)
+
+
+def test_limit_rows_takes_input_rows(spark, sf01):
+    from collections import Counter
+
+    rows = Counter(tuple(r) for r in sales.limit_rows(spark, sf01, n=50).collect())
+    assert sum(rows.values()) == 50
+    table = Counter(tuple(r) for r in spark.read.parquet(f"{sf01}/store_orders.parquet").collect())
+    assert all(table[r] >= c for r, c in rows.items())
+    assert sales.limit_rows(spark, sf01, n=0).count() == 0
+    assert sales.limit_rows(spark, sf01).count() == 20
+
+
+def test_keyword_list_laws(spark, sf01):
+    per_list = {}
+    for r in text.keyword_count_lists(spark, sf01).collect():
+        per_list.setdefault(r.list_id, {})[r.word] = r["count"]
+    words = {}
+    for counts in per_list.values():
+        for w, c in counts.items():
+            words.setdefault(w, set()).add(c)
+    assert all(len(cs) == 1 for cs in words.values())
+    rhyme = {r.word: r["count"] for r in text.keyword_count(spark, sf01).collect()}
+    assert per_list.get(1, {}) == rhyme

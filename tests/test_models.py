@@ -44,3 +44,14 @@ def test_priority_classifier_beats_majority(spark, sf01):
     accuracy = scored.agg(F.avg(F.col("correct").cast("double"))).first()[0]
     majority = scored.groupBy("order_priority").count().agg(F.max("count")).first()[0] / scored.count()
     assert accuracy >= majority - 0.02
+
+
+def test_city_clusters_assign_each_city_to_its_nearest_centre(spark, sf01):
+    clusters = models.city_clusters(spark, sf01, k=4).toPandas()
+    feats = clusters[["orders", "revenue", "profit"]].to_numpy()
+    scaled = (feats - feats.mean(axis=0)) / feats.std(axis=0, ddof=1)
+    centres = np.stack([scaled[clusters["cluster"] == c].mean(axis=0) for c in sorted(clusters["cluster"].unique())])
+    labels = sorted(clusters["cluster"].unique())
+    nearest = np.array(labels)[np.argmin(((scaled[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2), axis=1)]
+    # A settled k-means solution puts (almost) every point with its nearest centre.
+    assert (nearest == clusters["cluster"].to_numpy()).mean() >= 0.99

@@ -40,15 +40,20 @@ def _export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "export_lines")
 
 
-def load_exports(spark: SparkSession, export_lines: DataFrame, table_dir: str) -> tuple[DataFrame, DataFrame]:
+def load_exports(
+    spark: SparkSession, export_lines: DataFrame, table_dir: str, mode: str = "overwrite"
+) -> tuple[DataFrame, DataFrame]:
     """Bind export lines, write typed records to ``table_dir`` and rejected files beside it.
 
-    Returns the written table and the rejected-file list, both read back from storage.
+    The loading job owns its table: with the default ``mode="overwrite"`` a rerun replaces
+    what an earlier, possibly interrupted, run left, so each record is in the table exactly
+    once. Pass ``mode="errorifexists"`` to refuse an existing table instead. Returns the
+    written table and the rejected-file list (``<table_dir>_rejected``), read back from storage.
     """
     typed, bindings = ex.ingest_table(export_lines)
-    typed.write.mode("overwrite").parquet(table_dir)
+    typed.write.mode(mode).parquet(table_dir)
     rejected_dir = table_dir.rstrip("/") + "_rejected"
-    ex.rejected_files(bindings).write.mode("overwrite").parquet(rejected_dir)
+    ex.rejected_files(bindings).write.mode(mode).parquet(rejected_dir)
     return spark.read.parquet(table_dir), spark.read.parquet(rejected_dir)
 
 
@@ -122,6 +127,7 @@ def city_score_report(
     output_dir: str,
     country: str = DEFAULT_COUNTRY,
     work_dir: str | None = None,
+    mode: str = "overwrite",
 ) -> DataFrame:
     """The whole scoring job: export files in, one sorted tab-separated score file out.
 
@@ -129,19 +135,22 @@ def city_score_report(
        typed records to a Parquet table in ``work_dir`` - one pass over the raw text.
     2. Report the number of records read (from the table's metadata, no second pass).
     3. Score ``country``'s cities from the table, reading only the four columns it needs.
-    4. Replace ``output_dir`` with exactly one tab-separated file, rows in (state, city) order.
+    4. Write exactly one tab-separated file, rows in (state, city) order, into ``output_dir``,
+       replacing earlier output there (``mode="overwrite"``, as the job is defined; pass
+       ``"errorifexists"`` to keep an existing folder instead).
 
+    ``work_dir`` must not hold a ``records`` table yet; by default it is a new folder.
     Returns the written file read back.
     """
     work_dir = work_dir or fresh_dir(spark, "city-score-report")
     typed, bindings = ex.ingest_folder(spark, input_dir)
     table_dir = os.path.join(work_dir, "records")
-    typed.write.mode("overwrite").parquet(table_dir)
+    typed.write.mode("errorifexists").parquet(table_dir)
     table = spark.read.parquet(table_dir)
     n_records = table.count()
     log.info("records read: %d", n_records)
     scores = city_score(table, country)
-    write_tsv(scores, output_dir, mode="overwrite", single_file=True, order_by=["state", "city"])
+    write_tsv(scores, output_dir, mode=mode, single_file=True, order_by=["state", "city"])
     return read_score_file(spark, output_dir)
 
 

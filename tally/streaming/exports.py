@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tally.operators.scoring import filter_equals, score_groups
 from tally.sources import exports as ex
-from tally.streaming.keywords import landing_stream
+from tally.streaming.landing import batch_dir, landing_stream, read_batches, write_batch
 
 EXPORT_LINES_SCHEMA = T.StructType(
     [
@@ -34,21 +34,12 @@ EXPORT_LINES_SCHEMA = T.StructType(
 )
 
 
-def _batch_dir(root: str, batch_id: int) -> str:
-    return os.path.join(root, f"batch_id={batch_id}")
-
-
 def _start(stream: DataFrame, handle, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
     writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(handle)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def read_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Everything written under ``root`` by the batches so far, without the batch id column."""
-    return spark.read.parquet(root).drop("batch_id")
-
-
 def export_ingest_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -62,8 +53,8 @@ def export_ingest_stream(
 
     def load(batch: DataFrame, batch_id: int) -> None:
         typed, bindings = ex.ingest_table(batch, store=False)
-        typed.write.mode("overwrite").parquet(_batch_dir(table_dir, batch_id))
-        ex.rejected_files(bindings).write.mode("overwrite").parquet(_batch_dir(rejected_dir, batch_id))
+        write_batch(typed, table_dir, batch_id)
+        write_batch(ex.rejected_files(bindings), rejected_dir, batch_id)
 
     stream = landing_stream(spark, landing_dir, EXPORT_LINES_SCHEMA, files_per_batch)
     return _start(stream, load, checkpoint_dir, available_now)
@@ -82,8 +73,8 @@ def city_score_stream(
     """Keep one country's city score current in ``output_dir`` as export files land.
 
     Batch ``n`` adds its (state, city) unit totals to the running totals left by batch
-    ``n - 1`` and writes the sum as running totals ``n`` under ``work_dir``; the published score
-    table is derived from them and replaces ``output_dir``. Each batch therefore costs one row
+    ``n - 1`` and writes the sum as running totals ``n`` under ``work_dir``; the score table
+    derived from them is published as snapshot ``n`` under ``output_dir``. Each batch therefore costs one row
     per city, however many batches came before, and a replayed batch rewrites the same folders.
     """
     totals_dir = os.path.join(work_dir, "running_totals")
@@ -92,13 +83,13 @@ def city_score_stream(
         typed, _ = ex.ingest_table(batch, store=False)
         kept = filter_equals(typed.select("country", "state", "city", "quantity"), "country", country)
         added = kept.select("state", "city", "quantity")
-        previous = _read_if_present(spark, _batch_dir(totals_dir, batch_id - 1)) if batch_id > 0 else None
+        previous = _read_if_present(spark, batch_dir(totals_dir, batch_id - 1)) if batch_id > 0 else None
         if previous is not None:
             added = added.unionByName(previous)
         running = added.groupBy("state", "city").agg(F.sum("quantity").alias("quantity"))
-        running.write.mode("overwrite").parquet(_batch_dir(totals_dir, batch_id))
-        scores = score_groups(spark.read.parquet(_batch_dir(totals_dir, batch_id)), ["state", "city"])
-        scores.write.mode("overwrite").parquet(output_dir)
+        write_batch(running, totals_dir, batch_id)
+        scores = score_groups(spark.read.parquet(batch_dir(totals_dir, batch_id)), ["state", "city"])
+        write_batch(scores, output_dir, batch_id)
 
     stream = landing_stream(spark, landing_dir, EXPORT_LINES_SCHEMA, files_per_batch)
     return _start(stream, update, checkpoint_dir, available_now)
@@ -147,13 +138,13 @@ def late_export_rows(
             .alias("late_reason"),
         )
         late = marked.where(F.col("late_reason").isNotNull())
-        late.select("source_file", "source_line", "order_date", "state", "city", "quantity", "arrived_at", "late_reason").write.mode(
-            "overwrite"
-        ).parquet(_batch_dir(late_dir, batch_id))
+        columns = ["source_file", "source_line", "order_date", "state", "city", "quantity", "arrived_at", "late_reason"]
+        write_batch(late.select(*columns), late_dir, batch_id)
         on_time = marked.where(F.col("late_reason").isNull())
-        on_time.groupBy("order_month", "state", "city").agg(
+        totals = on_time.groupBy("order_month", "state", "city").agg(
             F.sum("quantity").alias("orders"), F.count(F.lit(1)).alias("n_records")
-        ).write.mode("overwrite").parquet(_batch_dir(totals_dir, batch_id))
+        )
+        write_batch(totals, totals_dir, batch_id)
 
     stream = landing_stream(spark, landing_dir, EXPORT_LINES_SCHEMA, files_per_batch)
     return _start(stream, split, checkpoint_dir, available_now)

@@ -4,8 +4,9 @@ Files land in a folder as Parquet with the ``text_lines`` columns (file_name, li
 arrived_at), each source file whole inside one landing file. Spark's file source picks up new
 landing files in modification order and records which it has taken in the checkpoint, so a
 restarted query neither loses nor repeats a file. The counts are streaming aggregation state,
-kept in the same checkpoint; after each micro-batch the full updated table is published by
-replacing the output folder, which makes a replayed batch harmless.
+kept in the same checkpoint; after each micro-batch the full updated table is published as a
+new snapshot under the output folder (see :mod:`tally.streaming.landing`), which makes a
+replayed batch harmless; :func:`tally.streaming.landing.latest_snapshot` reads the current one.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tally.operators.keywords import DEFAULT_KEYWORDS, matching_tokens
+from tally.streaming.landing import landing_stream, publish_snapshots
 
 TEXT_LINES_SCHEMA = T.StructType(
     [
@@ -30,23 +32,6 @@ TEXT_LINES_SCHEMA = T.StructType(
 )
 
 
-def landing_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the Parquet files landing in ``landing_dir``, oldest first."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing_dir)
-
-
-def publish_to(output_dir: str):
-    """foreachBatch sink replacing ``output_dir`` with the batch (a complete result table)."""
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_dir)
-
-    return publish
-
-
 # Partitions of the counting state. The state holds one row per keyword (per hour), so a few
 # partitions are plenty; Spark fixes the number in the checkpoint when a query first starts.
 STATE_PARTITIONS = 8
@@ -73,7 +58,7 @@ def _start(
     writer = (
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(publish_to(output_dir))
+        .foreachBatch(publish_snapshots(output_dir))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     with _shuffle_partitions(counts.sparkSession, state_partitions):
@@ -90,7 +75,7 @@ def keyword_count_stream(
     available_now: bool = True,
     state_partitions: int | None = STATE_PARTITIONS,
 ) -> StreamingQuery:
-    """Start the incremental keyword count; the current ``word, count`` table is in ``output_dir``.
+    """Start the incremental keyword count; ``word, count`` snapshots are published in ``output_dir``.
 
     With ``available_now`` the query takes every file present, in batches of
     ``files_per_batch``, and stops; run it again later to take the files landed since.

@@ -1,6 +1,6 @@
 """Totals per group and the three city-score columns over them.
 
-The shape is the one the scoring job has always had: filter, total a measure per key,
+The job has one shape throughout: filter, total a measure per key,
 attach the largest total, derive the scores, sort. Every step is a built-in Spark operator:
 
 * the total is a partial (map-side) + final hash aggregate, so a hot key - one customer in one

@@ -303,3 +303,39 @@ EXPORT_REJECTED_FILES_SQL = (
     "WITH " + _DUCK_LINES + "," + _DUCK_BINDINGS
     + "\nSELECT file_name, missing_fields FROM bindings WHERE len(missing_fields) > 0"
 )
+
+
+def export_duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of accepted files that an earlier-arriving file already delivered."""
+    export_lines = _export_lines(spark, tables_dir)
+    typed, _ = ex.ingest_table(export_lines)
+    arrivals = export_lines.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
+    return ex.duplicate_records(typed, arrivals)
+
+
+EXPORT_DUPLICATE_RECORDS_SQL = (
+    "WITH "
+    + _DUCK_LINES
+    + ","
+    + _DUCK_BINDINGS
+    + ",\nr AS (SELECT "
+    + ", ".join(f"{_duck_parse(n, k)} AS {n}" for n, k in SALES_FIELDS)
+    + ", file_name AS source_file, line_no AS source_line FROM raw),"
+    + """
+a AS (SELECT file_name, max(arrived_at) AS arrived_at FROM export_lines GROUP BY 1),
+x AS (SELECT r.*, a.arrived_at FROM r JOIN a ON r.source_file = a.file_name),
+f AS (
+  SELECT """
+    + ", ".join(SALES_NAMES)
+    + """,
+         arg_min(source_file, (arrived_at, source_file, source_line)) AS first_file,
+         arg_min(source_line, (arrived_at, source_file, source_line)) AS first_line
+  FROM x GROUP BY """
+    + ", ".join(SALES_NAMES)
+    + """
+)
+SELECT x.source_file, x.source_line, f.first_file, f.first_line
+FROM x JOIN f ON """
+    + " AND ".join(f"x.{n} IS NOT DISTINCT FROM f.{n}" for n in SALES_NAMES)
+    + "\nWHERE f.first_file <> x.source_file"
+)

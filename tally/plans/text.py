@@ -251,15 +251,20 @@ def _document_lines(spark: SparkSession, tables_dir: str, keep: Sequence[str] =
     return kw.document_lines(_documents(spark, tables_dir), keep=keep)
 
 
-DOCUMENT_TOKENS_SQL = """
+def _document_tokens_sql(group: str) -> str:
+    """DuckDB form of the documents' tokens, keeping one grouping column."""
+    return f"""
 WITH lines AS (
-  SELECT lang, unnest(regexp_split_to_array(text, '\\r\\n|\\r|\\n')) AS value FROM documents WHERE text IS NOT NULL
+  SELECT {group}, unnest(regexp_split_to_array(text, '\\r\\n|\\r|\\n')) AS value FROM documents WHERE text IS NOT NULL
 )
-SELECT lang, unnest(string_split(rtrim(value, ' '), ' ')) AS word
+SELECT {group}, unnest(string_split(rtrim(value, ' '), ' ')) AS word
 FROM lines WHERE value = '' OR rtrim(value, ' ') <> ''
 """
 
 
+DOCUMENT_TOKENS_SQL = _document_tokens_sql("lang")
+
+
 def word_count_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full word count over multi-line documents."""
     return kw.word_count(_document_lines(spark, tables_dir))
@@ -314,3 +319,18 @@ FREQUENT_WORDS_SQL = f"""
 WITH c AS ({WORD_COUNT_SQL})
 SELECT word, count AS est_count FROM c WHERE count >= 0.001 * (SELECT sum(count) FROM c)
 """
+
+
+def keyword_count_by_source(
+    spark: SparkSession, tables_dir: str, keywords: Sequence[str] = DOCUMENT_KEYWORDS
+) -> DataFrame:
+    """Keyword counts per document source (null a source of its own)."""
+    docs = kw.may_hold_any_keyword(_documents(spark, tables_dir), "text", keywords)
+    hits = kw.matching_tokens(kw.document_lines(docs, keep=["source"]), keywords, keep=["source"])
+    return hits.groupBy("source", "word").count()
+
+
+KEYWORD_COUNT_BY_SOURCE_SQL = (
+    f"SELECT source, word, count(*) AS count FROM ({_document_tokens_sql('source')}) "
+    "WHERE word IN ('the', 'and') GROUP BY 1, 2"
+)

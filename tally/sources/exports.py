@@ -230,3 +230,30 @@ def duplicate_files(export_lines: DataFrame) -> DataFrame:
         F.min_by("file_name", F.struct("arrived_at", "file_name")).alias("first_file"),
     ).where(F.col("copies") > 1)
     return sigs.join(groups, ["n", "s1", "s2"]).select("file_name", "first_file")
+
+
+def duplicate_records(typed: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Records that repeat, in all 24 declared fields, a record of an earlier-arriving file.
+
+    ``typed`` is loaded records (:func:`ingest_table`); ``arrivals`` holds ``file_name,
+    arrived_at``. For each distinct content the first record - earliest arrival, then file
+    name, then line - is found by a partial aggregate, and every record is joined back to its
+    content's first; those whose first lies in another file are reported with it as
+    ``source_file, source_line, first_file, first_line``. Records repeated inside the file
+    that delivered them first are not re-deliveries. A content shared by very many records
+    is a hot join key, which adaptive execution splits across tasks.
+    """
+    files = arrivals.withColumnRenamed("file_name", "source_file")
+    rows = join_small(typed, files, "source_file")
+    first = F.min(F.struct("arrived_at", "source_file", "source_line")).alias("_first")
+    firsts = rows.groupBy(*SALES_NAMES).agg(first)
+    r, f = rows.alias("_r"), firsts.alias("_f")
+    same = [F.col(f"_r.{n}").eqNullSafe(F.col(f"_f.{n}")) for n in SALES_NAMES]
+    joined = r.join(f, same)
+    repeated = joined.where(F.col("_f._first.source_file") != F.col("_r.source_file"))
+    return repeated.select(
+        F.col("_r.source_file").alias("source_file"),
+        F.col("_r.source_line").alias("source_line"),
+        F.col("_f._first.source_file").alias("first_file"),
+        F.col("_f._first.source_line").alias("first_line"),
+    )

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tally.functions.tokens import split_lines, split_tokens
+from tally.operators.joins import BROADCAST_MAX_ROWS
 from tally.sources.schema import bind_schema
 
 DEFAULT_KEYWORDS = ("Humpty", "Dumpty")
@@ -126,12 +127,16 @@ def keyword_count_sql(
 
     The keyword view is built from the given values (never pasted into SQL text). Its size is
     the length of the keyword list, known on the driver, so the semi join is hinted to broadcast
-    it: the tokens are matched where they are produced and never shuffled.
+    it when it is within the broadcast bound: the tokens are then matched where they are
+    produced and never shuffled.
     """
     kws = unique_keywords(keywords)
     tokens(lines, column).createOrReplaceTempView("tokens")
     spark.createDataFrame([(k,) for k in kws], "keyword string").createOrReplaceTempView("keywords")
-    return spark.sql(KEYWORD_COUNT_VIEW_SQL)
+    sql = KEYWORD_COUNT_VIEW_SQL
+    if len(kws) > BROADCAST_MAX_ROWS:
+        sql = sql.replace("/*+ BROADCAST(k) */ ", "")
+    return spark.sql(sql)
 
 
 KEYWORD_COUNT_PARAMETERISED_SQL = """

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 # Accepted text forms: an optional sign and ASCII digits (INT); plain decimal or exponent
 # notation (DOUBLE); month/day/year with one- or two-digit month and day and a four-digit year.
-INT_PATTERN = r"^[+-]?[0-9]+$"
-DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+# The patterns end in \z, the very end of the text: Java's $ would also match before a final
+# line break, and Spark's casts would then trim the break away.
+INT_PATTERN = r"^[+-]?[0-9]+\z"
+DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 DATE_FORMAT = "M/d/yyyy"
 
 

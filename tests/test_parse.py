@@ -26,6 +26,8 @@ def test_dates_accept_both_paddings_only(spark):
         " 1/5/2016": None,
         "1/5/2016 ": None,
         "1/5/2016 10:00": None,
+        "1/5/2016\n": None,
+        "1/5/2016\r": None,
         "": None,
     }
     df = spark.createDataFrame([(k,) for k in cases], "t string")
@@ -34,10 +36,10 @@ def test_dates_accept_both_paddings_only(spark):
 
 
 def test_numbers_are_strict(spark):
-    ints = {"7": 7, "-5": -5, "+3": 3, "007": 7, "2147483647": 2147483647, "2147483648": None,
+    ints = {"7": 7, "-5": -5, "+3": 3, "007": 7, "2147483647": 2147483647, "2147483648": None, "12\r": None, "12\n": None,
             " 4": None, "3.0": None, "x": None, "1,234": None, "": None}
     doubles = {"3.0": 3.0, "-0.5": -0.5, "1e3": 1000.0, "2.5E-2": 0.025, "5": 5.0, ".5": 0.5,
-               " 4": None, "1,234.50": None, "x": None, "NaN": None, "": None}
+               " 4": None, "1,234.50": None, "x": None, "NaN": None, "": None, "2.5\n": None}
     df = spark.createDataFrame([(k,) for k in ints], "t string")
     assert {r.t: r.v for r in df.select("t", parse_int(F.col("t")).alias("v")).collect()} == ints
     df = spark.createDataFrame([(k,) for k in doubles], "t string")

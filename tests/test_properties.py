@@ -48,3 +48,74 @@ def test_bucket_equals_integer_floor(spark, pairs):
     df = spark.createDataFrame([(i, x, m) for i, (x, m) in enumerate(pairs)], "i int, x bigint, m bigint")
     got = {r.i: r.b for r in df.select("i", bucket(F.col("x"), F.col("m")).alias("b")).collect()}
     assert got == {i: (None if m == 0 else (10 * x) // m) for i, (x, m) in enumerate(pairs)}
+
+
+# --- export loading against a plain-Python model ------------------------------------------------
+
+import datetime
+import re
+
+from tally.sources import exports as ex
+from tally.sources.schema import SALES_FIELDS
+
+# Field texts to draw from, valid and invalid ones per declared type (made up for the test).
+TEXTS = {
+    "int": ["1", "-5", "+3", "007", "x", " 4", "3.0", "2147483648", ""],
+    "double": ["1.5", "-0.25", "1e3", "2.5E-2", ".5", "5.", "1,234.50", "x", ""],
+    "date": ["1/5/2016", "01/05/2016", "2/29/2016", "2/30/2016", "13/1/2015", "2016-03-04", "1/5/16", ""],
+    "string": ["a", " padded ", "Straße", "", 'q"uote'],
+}
+
+
+def model_value(text, kind):
+    if text is None or text == "":
+        return None
+    if kind == "int":
+        ok = re.fullmatch(r"[+-]?[0-9]+", text) and -(2**31) <= int(text) < 2**31
+        return int(text) if ok else None
+    if kind == "double":
+        return float(text) if re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", text) else None
+    if kind == "date":
+        m = re.fullmatch(r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})", text)
+        if not m:
+            return None
+        try:
+            return datetime.date(int(m.group(3)), int(m.group(1)), int(m.group(2)))
+        except ValueError:
+            return None
+    return text
+
+
+@st.composite
+def export_file(draw):
+    order = draw(st.permutations(range(len(SALES_FIELDS))))
+    upper = draw(st.booleans())
+    extra = draw(st.booleans())
+    names = [SALES_FIELDS[i][0].upper() if upper else SALES_FIELDS[i][0] for i in order] + (["note"] if extra else [])
+    records = []
+    for _ in range(draw(st.integers(1, 8))):
+        values = {name: draw(st.sampled_from(TEXTS[kind])) for name, kind in SALES_FIELDS}
+        fields = [values[SALES_FIELDS[i][0]] for i in order] + (["free text"] if extra else [])
+        cut = draw(st.integers(1, len(fields)))
+        records.append((values, fields[:cut], [SALES_FIELDS[i][0] for i in order][:cut]))
+    return names, records
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(export_file(), min_size=1, max_size=4))
+def test_export_loading_matches_model(spark, files):
+    rows, want = [], []
+    for f, (names, records) in enumerate(files):
+        name = f"f{f}.tsv"
+        rows.append((name, 1, "\t".join(names), datetime.datetime(2016, 1, 1)))
+        for r, (values, fields, present) in enumerate(records, start=2):
+            rows.append((name, r, "\t".join(fields), datetime.datetime(2016, 1, 1)))
+            if "\t".join(fields) == "":
+                continue  # an empty line is not a record
+            kept = {n: (values[n] if n in present else None) for n, _ in SALES_FIELDS}
+            want.append(tuple(model_value(kept[n], k) for n, k in SALES_FIELDS) + (name, r))
+    df = spark.createDataFrame(rows, "file_name string, line_no long, line string, arrived_at timestamp")
+    typed, _ = ex.ingest_table(df, store=False)
+    got = [tuple(r) for r in typed.collect()]
+    key = lambda t: (t[-2], t[-1])
+    assert sorted(got, key=key) == sorted(want, key=key)

@@ -62,6 +62,7 @@ CASES = [
     (exports.export_rejected_files, exports.EXPORT_REJECTED_FILES_SQL),
     (exports.export_duplicate_records, exports.EXPORT_DUPLICATE_RECORDS_SQL),
     (text.keyword_count_by_source, text.KEYWORD_COUNT_BY_SOURCE_SQL),
+    (sinks.sink_tsv, sinks.SINK_TSV_SQL),
     (sinks.sink_single_file, sales.CITY_SCORE_SQL),
     (sinks.sink_overwrite, sales.CITY_SCORE_SQL),
     (sinks.city_score_partitioned_export, sales.CITY_SCORE_ALL_COUNTRIES_SQL),

@@ -40,10 +40,17 @@ def unique_keywords(keywords: Iterable[str]) -> list[str]:
     return list(seen)
 
 
+# Longest keyword list for which lines are first tested by substring; beyond it the test would
+# cost more than it saves, and every line is tokenised.
+PREFILTER_MAX_KEYWORDS = 64
+
+
 def _may_hold_any(line: Column, keywords: Sequence[str]) -> Column:
     """Cheap superset test: the line contains at least one keyword as a substring."""
     if not keywords:
         return F.lit(False)
+    if len(keywords) > PREFILTER_MAX_KEYWORDS:
+        return F.lit(True)
     return functools.reduce(lambda a, b: a | b, [line.contains(k) for k in keywords])
 
 
@@ -125,13 +132,14 @@ def keyword_count_sql(
 ) -> DataFrame:
     """SQL form: tokens and keywords are named views; the match is a semi join in SQL.
 
+    The token view covers the lines that can hold a keyword at all (the substring test).
     The keyword view is built from the given values (never pasted into SQL text). Its size is
     the length of the keyword list, known on the driver, so the semi join is hinted to broadcast
     it when it is within the broadcast bound: the tokens are then matched where they are
     produced and never shuffled.
     """
     kws = unique_keywords(keywords)
-    tokens(lines, column).createOrReplaceTempView("tokens")
+    tokens(may_hold_any_keyword(lines, column, kws), column).createOrReplaceTempView("tokens")
     spark.createDataFrame([(k,) for k in kws], "keyword string").createOrReplaceTempView("keywords")
     sql = KEYWORD_COUNT_VIEW_SQL
     if len(kws) > BROADCAST_MAX_ROWS:
@@ -152,7 +160,7 @@ def keyword_count_sql_parameterised(
 ) -> DataFrame:
     """SQL form with the keywords bound as an array parameter, so quotes are matched literally."""
     kws = unique_keywords(keywords)
-    tokens(lines, column).createOrReplaceTempView("tokens")
+    tokens(may_hold_any_keyword(lines, column, kws), column).createOrReplaceTempView("tokens")
     bound = F.array(*[F.lit(k) for k in kws]) if kws else F.array().cast("array<string>")
     return spark.sql(KEYWORD_COUNT_PARAMETERISED_SQL, args={"keywords": bound})
 

@@ -126,3 +126,9 @@ def test_document_lines_split_every_break(spark):
     lines = kw.document_lines(docs)
     assert [r.value for r in lines.collect()] == ["the and", "the", "The", "", "the  "]
     assert _counts(kw.keyword_count(lines, ["the", "and"])) == {"the": 3, "and": 1}
+
+
+def test_long_keyword_lists_skip_the_substring_test(spark, lines):
+    many = ["Humpty", "Dumpty"] + [f"w{i}" for i in range(100)]
+    assert _counts(kw.keyword_count(lines, many)) == brute_force_counts(ODD_LINES, set(many))
+    assert _counts(kw.keyword_count_sql(spark, lines, many)) == brute_force_counts(ODD_LINES, set(many))

@@ -102,9 +102,12 @@ def order_priority_classifier(spark: SparkSession, tables_dir: str, test_share:
     """Predict an order line's priority from its other fields; score held-out lines.
 
     Lines with a known priority are split at random (fixed seed) into training and held-out
-    parts. A multinomial logistic regression is trained on one-hot categorical fields, numeric
-    fields (missing as 0) and days to ship. Columns of the held-out result: order_id, row_id,
-    order_priority, predicted_priority, correct.
+    parts. Priority is an attribute of the order, so a held-out line whose order has lines in
+    the training part takes their most frequent priority - an aggregate per order joined on
+    ``order_id`` (a handful of lines per order, so no key is hot). Other lines get the
+    prediction of a multinomial logistic regression trained on one-hot categorical fields,
+    numeric fields (missing as 0) and days to ship. Columns of the held-out result: order_id,
+    row_id, order_priority, predicted_priority, predicted_from ("order" or "model"), correct.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
@@ -127,11 +130,16 @@ def order_priority_classifier(spark: SparkSession, tables_dir: str, test_share:
     lr = LogisticRegression(maxIter=100, family="multinomial", featuresCol="features", labelCol="label")
     model = Pipeline(stages=[label, *indexers, encoder, assembler, lr]).fit(train)
     scored = model.transform(held_out)
-    names = IndexToString(inputCol="prediction", outputCol="predicted_priority", labels=model.stages[0].labels)
-    return names.transform(scored).select(
+    names = IndexToString(inputCol="prediction", outputCol="model_priority", labels=model.stages[0].labels)
+    predicted = names.transform(scored).select("order_id", "row_id", "order_priority", "model_priority")
+    known = train.groupBy("order_id").agg(F.mode("order_priority", deterministic=True).alias("order_known"))
+    joined = predicted.join(known, "order_id", "left")
+    best = F.coalesce(F.col("order_known"), F.col("model_priority"))
+    return joined.select(
         "order_id",
         "row_id",
         "order_priority",
-        "predicted_priority",
-        (F.col("order_priority") == F.col("predicted_priority")).alias("correct"),
+        best.alias("predicted_priority"),
+        F.when(F.col("order_known").isNotNull(), F.lit("order")).otherwise(F.lit("model")).alias("predicted_from"),
+        (F.col("order_priority") == best).alias("correct"),
     )

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tally.operators.scoring import filter_equals, score_groups
 from tally.sources import exports as ex
-from tally.streaming.landing import batch_dir, landing_stream, read_batches, write_batch
+from tally.streaming.landing import batch_dir, landing_stream, read_batches, reusing_batch, write_batch
 
 EXPORT_LINES_SCHEMA = T.StructType(
     [
@@ -35,7 +35,7 @@ EXPORT_LINES_SCHEMA = T.StructType(
 
 
 def _start(stream: DataFrame, handle, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
-    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(handle)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(reusing_batch(handle))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

@@ -53,7 +53,8 @@ def load_exports(
     typed, bindings = ex.ingest_table(export_lines)
     typed.write.mode(mode).parquet(table_dir)
     rejected_dir = table_dir.rstrip("/") + "_rejected"
-    ex.rejected_files(bindings).write.mode(mode).parquet(rejected_dir)
+    rejected = ex.rejected_files(bindings).unionByName(ex.headerless_files(export_lines, bindings))
+    rejected.write.mode(mode).parquet(rejected_dir)
     return spark.read.parquet(table_dir), spark.read.parquet(rejected_dir)
 
 

@@ -162,6 +162,16 @@ def rejected_files(bindings: DataFrame, key: str = "file_name") -> DataFrame:
     return bindings.where(~F.col("accepted")).select(F.col(key).alias("file_name"), "missing_fields")
 
 
+def headerless_files(export_lines: DataFrame, bindings: DataFrame) -> DataFrame:
+    """Files of a lines table that have no line 1 at all; they miss every declared field.
+
+    Reads only the ``file_name`` column and folds it per task before the shuffle.
+    """
+    files = export_lines.select("file_name").distinct()
+    missing = files.join(bindings.select("file_name"), "file_name", "left_anti")
+    return missing.select("file_name", F.array(*[F.lit(n) for n in SALES_NAMES]).alias("missing_fields"))
+
+
 # --- exports as a folder of files --------------------------------------------------------------
 
 

@@ -153,3 +153,16 @@ def test_city_score_report_end_to_end(spark, tmp_path):
     assert len(parts) == 1 and not (out / "stale.csv").exists()
     text = (out / parts[0]).read_text().splitlines()
     assert text[0].startswith("state\tcity\torders") and len(text) == 4
+
+
+def test_loader_lists_rejected_and_headerless_files(spark, tmp_path):
+    from tally.plans.exports import load_exports
+
+    files = _files()
+    df = _lines_df(spark, files)
+    # A file whose first line is missing from the table, made up for the test.
+    orphan = spark.createDataFrame([("e.tsv", 2, _record(row_id="1"), ARRIVED)], "file_name string, line_no long, line string, arrived_at timestamp")
+    table, rejected = load_exports(spark, df.unionByName(orphan), str(tmp_path / "records"))
+    assert table.count() == 5
+    got = {r.file_name: r.missing_fields for r in rejected.collect()}
+    assert got == {"d.tsv": ["sub_category"], "e.tsv": SALES_NAMES}

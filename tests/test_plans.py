@@ -40,3 +40,22 @@ def test_keyword_count_filters_before_shuffle(spark, sf001):
     plan = _plan(text.keyword_count(spark, sf001))
     assert "Generate explode(filter(" in plan
     assert "partial_count" in plan
+
+
+def test_export_records_are_bound_by_broadcast(spark, sf001):
+    plan = exports.export_records(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan
+    assert "Exchange hashpartitioning" not in plan
+
+
+def test_sql_keyword_form_broadcasts_its_keywords(spark, sf001):
+    plan = text.keyword_count_sql(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+    assert "SortMergeJoin" not in plan
+
+
+def test_distinct_count_aggregates_customer_and_order_first(spark, sf001):
+    plan = _plan(sales.customer_quantity_totals(spark, sf001))
+    assert "hashpartitioning(customer_id" in plan and "order_id" in plan
+    assert "partial_count(distinct order_id" in plan

@@ -180,8 +180,8 @@ def folder_lines(spark: SparkSession, path: str) -> DataFrame:
 
     ``_seq`` increases along each file within a scan partition, and the partition that starts a
     file (``_block`` 0) holds its first line, so the header is the row with the smallest
-    ``_seq`` among a file's ``_block`` 0 rows. The ids are stable because the split of files into
-    partitions is a function of the listing and the reader settings.
+    ``_seq`` among a file's ``_block`` 0 rows. The ids are stable across recomputation because
+    the split of files into partitions is a function of the listing and the reader settings.
     """
     raw = spark.read.option("lineSep", "\n").text(path)
     return raw.select(
@@ -203,11 +203,14 @@ def folder_headers(lines: DataFrame) -> DataFrame:
 def ingest_folder(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Typed records (24 declared columns plus ``source_file``) and bindings from a folder of exports.
 
-    The first split of every file is read once to find its header and bind it; the stored
-    bindings are then joined to all lines, whose header rows are dropped by their sequence id.
+    The first split of every file gives its header; the bindings are joined to all lines, whose
+    header rows are dropped by their sequence id. The bindings stay part of the same plan as
+    the records (only their size is checked ahead), so both scans always see the same split of
+    files into partitions, and hence the same sequence ids, whatever the reader settings are
+    when the job runs.
     """
     lines = folder_lines(spark, path)
-    bindings = stored(header_bindings(folder_headers(lines)))
+    bindings = header_bindings(folder_headers(lines))
     accepted = bindings.where("accepted").select("_file", "_header_seq", *[_pos(n) for n in SALES_NAMES])
     joined = join_small(lines, accepted, "_file", store=False)
     body = joined.where((F.col("_seq") != F.col("_header_seq")) & (F.col("text") != ""))

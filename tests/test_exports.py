@@ -115,6 +115,20 @@ def test_folder_form_finds_headers_across_many_splits(spark, tmp_path):
     assert tuple(got) == (20000, sum(range(20000)), 20000)
 
 
+def test_folder_form_survives_a_change_of_split_size(spark, tmp_path):
+    folder = tmp_path / "resplit"
+    folder.mkdir()
+    body = "".join(_record(row_id=str(i), quantity="1") + "\n" for i in range(20000))
+    (folder / "big.tsv").write_text(HEADER + "\n" + body)
+    typed, _ = ex.ingest_folder(spark, str(folder))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        got = typed.agg(F.count(F.lit(1)), F.sum("row_id")).first()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert tuple(got) == (20000, sum(range(20000)))
+
+
 def test_duplicate_files_by_content(spark):
     later = datetime.datetime(2016, 3, 1)
     rows = [

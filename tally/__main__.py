@@ -6,6 +6,8 @@ Jobs:
   files at INPUT, printed side by side; MASTER is the cluster address (``local[4]``, ``yarn``...).
 * ``city-score-report --input DIR --output DIR [--country C] [--master M]`` - export files in,
   one sorted tab-separated score file out; prints the number of records read.
+* ``export-load --lines PATH --table DIR [--master M]`` - bind a Parquet table of export lines
+  and write the typed records to DIR (replacing an earlier load) and rejected files beside it.
 * ``keyword-stream --landing DIR --output DIR --checkpoint DIR [--keyword K ...] [--once]`` -
   keep keyword counts current as Parquet line files land; ``--once`` takes what is there and stops.
 * ``export-stream --landing DIR --table DIR --rejected DIR --checkpoint DIR [--once]`` - load
@@ -43,6 +45,11 @@ def main(argv: list[str] | None = None) -> int:
     report.add_argument("--country", default="United States")
     report.add_argument("--master", default=None)
 
+    load = jobs.add_parser("export-load", help="load export lines into the typed table")
+    load.add_argument("--lines", required=True, help="Parquet table of export lines")
+    load.add_argument("--table", required=True, help="folder of the typed table")
+    load.add_argument("--master", default=None)
+
     ks = jobs.add_parser("keyword-stream", help="keep keyword counts current as line files land")
     ks.add_argument("--landing", required=True)
     ks.add_argument("--output", required=True)
@@ -74,6 +81,13 @@ def main(argv: list[str] | None = None) -> int:
 
         spark = _session(args.master, "tally-city-score-report")
         city_score_report(spark, args.input, args.output, args.country).show(10, truncate=False)
+    elif args.job == "export-load":
+        from tally.plans.exports import load_exports
+
+        spark = _session(args.master, "tally-export-load")
+        table, rejected = load_exports(spark, spark.read.parquet(args.lines), args.table)
+        logging.getLogger("tally").info("records loaded: %d", table.count())
+        rejected.show(truncate=False)
     elif args.job == "keyword-stream":
         from tally.operators.keywords import DEFAULT_KEYWORDS
         from tally.streaming.keywords import keyword_count_stream

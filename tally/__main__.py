@@ -12,6 +12,10 @@ Jobs:
   keep keyword counts current as Parquet line files land; ``--once`` takes what is there and stops.
 * ``export-stream --landing DIR --table DIR --rejected DIR --checkpoint DIR [--once]`` - load
   export files into the typed table as they land, each exactly once.
+* ``keyword-hourly --landing DIR --output DIR --checkpoint DIR [--keyword K ...] [--once]`` -
+  keyword counts per UTC hour of file arrival.
+* ``city-score-stream --landing DIR --output DIR --work DIR --checkpoint DIR [--country C] [--once]``
+  - keep one country's city score current as export files land.
 """
 
 from __future__ import annotations
@@ -66,6 +70,23 @@ def main(argv: list[str] | None = None) -> int:
     es.add_argument("--once", action="store_true", help="process the files present, then stop")
     es.add_argument("--master", default=None)
 
+    kh = jobs.add_parser("keyword-hourly", help="keyword counts per hour of file arrival")
+    kh.add_argument("--landing", required=True)
+    kh.add_argument("--output", required=True)
+    kh.add_argument("--checkpoint", required=True)
+    kh.add_argument("--keyword", action="append", dest="keywords")
+    kh.add_argument("--once", action="store_true", help="process the files present, then stop")
+    kh.add_argument("--master", default=None)
+
+    cs = jobs.add_parser("city-score-stream", help="keep a country's city score current as exports land")
+    cs.add_argument("--landing", required=True)
+    cs.add_argument("--output", required=True)
+    cs.add_argument("--work", required=True, help="folder for the running totals")
+    cs.add_argument("--checkpoint", required=True)
+    cs.add_argument("--country", default="United States")
+    cs.add_argument("--once", action="store_true", help="process the files present, then stop")
+    cs.add_argument("--master", default=None)
+
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(message)s")
 
@@ -98,6 +119,25 @@ def main(argv: list[str] | None = None) -> int:
             files_per_batch=None, available_now=args.once,
         )
         query.awaitTermination()
+    elif args.job == "keyword-hourly":
+        from tally.operators.keywords import DEFAULT_KEYWORDS
+        from tally.streaming.keywords import keyword_count_hourly
+
+        spark = _session(args.master, "tally-keyword-hourly")
+        query = keyword_count_hourly(
+            spark, args.landing, args.output, args.checkpoint, args.keywords or DEFAULT_KEYWORDS,
+            files_per_batch=None, available_now=args.once,
+        )
+        query.awaitTermination()
+    elif args.job == "city-score-stream":
+        from tally.streaming.exports import city_score_stream
+
+        spark = _session(args.master, "tally-city-score-stream")
+        query = city_score_stream(
+            spark, args.landing, args.output, args.work, args.checkpoint, args.country,
+            files_per_batch=None, available_now=args.once,
+        )
+        query.awaitTermination()
     else:
         from tally.streaming.exports import export_ingest_stream
 

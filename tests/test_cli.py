@@ -27,3 +27,18 @@ def test_word_count_program(tmp_path):
     got = {(f.strip(), w.strip(), int(c)) for f, w, c in rows}
     forms = ("reduce", "dataset", "sql", "typed", "column")
     assert got == {(f, w, c) for f in forms for w, c in (("Humpty", 3), ("Dumpty", 2))}
+
+
+def test_export_load_command(tmp_path, sf001):
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = dict(os.environ, PYTHONPATH=repo + os.pathsep + os.environ.get("PYTHONPATH", ""))
+    table = tmp_path / "records"
+    done = subprocess.run(
+        [sys.executable, "-m", "tally", "export-load", "--lines", os.path.join(sf001, "export_lines.parquet"),
+         "--table", str(table), "--master", "local[2]"],
+        capture_output=True, text=True, env=env, timeout=300, cwd=repo,
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert "records loaded:" in done.stderr
+    assert any(p.name.startswith("part-") for p in table.iterdir())
+    assert any(p.name.startswith("part-") for p in (tmp_path / "records_rejected").iterdir())

@@ -119,3 +119,53 @@ def test_export_loading_matches_model(spark, files):
     got = [tuple(r) for r in typed.collect()]
     key = lambda t: (t[-2], t[-1])
     assert sorted(got, key=key) == sorted(want, key=key)
+
+
+# --- scoring against a plain-Python model -------------------------------------------------------
+
+import math
+
+from tally.operators.scoring import score_groups
+
+SCORE_ROW = st.tuples(
+    st.sampled_from(["A", "B", "a", None]),
+    st.sampled_from(["s", "t", None]),
+    st.sampled_from(["x", "y", "X", None]),
+    st.one_of(st.none(), st.integers(-5, 60)),
+)
+
+
+def model_scores(rows):
+    totals = {}
+    for country, state, city, q in rows:
+        if country is None:
+            continue
+        key = (country, state, city)
+        prev = totals.get(key, None)
+        totals[key] = prev if q is None else (q if prev is None else prev + q)
+        totals.setdefault(key, None)
+    peaks = {}
+    for (country, _, _), orders in totals.items():
+        if orders is not None:
+            peaks[country] = max(peaks.get(country, orders), orders)
+    out = {}
+    for (country, state, city), orders in totals.items():
+        peak = peaks.get(country)
+        squash = None if orders is None else 2 / (1 + math.exp(-orders)) - 1
+        score = None if orders is None or not peak else (10 * orders) // peak
+        out[(country, state, city)] = (orders, squash, peak, score)
+    return out
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(SCORE_ROW, min_size=1, max_size=60))
+def test_score_groups_equals_model(spark, rows):
+    df = spark.createDataFrame(rows, "country string, state string, city string, quantity int")
+    scored = score_groups(df.where("country IS NOT NULL"), ["state", "city"], within=["country"])
+    got = {(r.country, r.state, r.city): (r.orders, r.squash_score_orders, r.max_orders, r.score_orders) for r in scored.collect()}
+    want = model_scores(rows)
+    assert got.keys() == want.keys()
+    for key, (orders, squash, peak, score) in want.items():
+        g = got[key]
+        assert (g[0], g[2], g[3]) == (orders, peak, score), key
+        assert (g[1] is None and squash is None) or math.isclose(g[1], squash, abs_tol=1e-12), key

@@ -169,3 +169,33 @@ def test_score_groups_equals_model(spark, rows):
         g = got[key]
         assert (g[0], g[2], g[3]) == (orders, peak, score), key
         assert (g[1] is None and squash is None) or math.isclose(g[1], squash, abs_tol=1e-12), key
+
+
+# --- keyword counting forms against a plain-Python model -----------------------------------------
+
+from tally.operators import keywords as kw
+
+WORDS = ["Humpty", "humpty", "Humpty,", "Dumpty", "the", "", "\t", " "]
+TEXT_LINE = st.lists(st.sampled_from(WORDS + [" ", "  "]), max_size=10).map(" ".join)
+
+
+def model_keyword_counts(lines, keywords):
+    counts = {}
+    for line in lines:
+        if line != "" and line.strip(" ") == "":
+            continue
+        for token in line.rstrip(" ").split(" "):
+            if token in keywords:
+                counts[token] = counts.get(token, 0) + 1
+    return counts
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(TEXT_LINE, min_size=1, max_size=60), st.lists(st.sampled_from(WORDS), min_size=1, max_size=3))
+def test_keyword_forms_equal_model(spark, lines, keywords):
+    df = spark.createDataFrame([(v,) for v in lines], "value string")
+    want = model_keyword_counts(lines, set(keywords))
+    for form in (kw.keyword_count, kw.keyword_count_reduce, kw.keyword_count_typed, kw.keyword_count_column):
+        assert {r.word: r["count"] for r in form(df, keywords).collect()} == want, form.__name__
+    assert {r.word: r["count"] for r in kw.keyword_count_sql(spark, df, keywords).collect()} == want
+    assert {r.word: r["count"] for r in kw.keyword_count_sql_parameterised(spark, df, keywords).collect()} == want

@@ -122,7 +122,7 @@ def keyword_count_reduce(
 
 KEYWORD_COUNT_VIEW_SQL = """
 SELECT /*+ BROADCAST(k) */ t.word, count(t.word) AS count
-FROM tokens t LEFT SEMI JOIN keywords k ON t.word = k.keyword
+FROM tally_tokens t LEFT SEMI JOIN tally_keywords k ON t.word = k.keyword
 GROUP BY t.word
 """
 
@@ -139,8 +139,8 @@ def keyword_count_sql(
     produced and never shuffled.
     """
     kws = unique_keywords(keywords)
-    tokens(may_hold_any_keyword(lines, column, kws), column).createOrReplaceTempView("tokens")
-    spark.createDataFrame([(k,) for k in kws], "keyword string").createOrReplaceTempView("keywords")
+    tokens(may_hold_any_keyword(lines, column, kws), column).createOrReplaceTempView("tally_tokens")
+    spark.createDataFrame([(k,) for k in kws], "keyword string").createOrReplaceTempView("tally_keywords")
     sql = KEYWORD_COUNT_VIEW_SQL
     if len(kws) > BROADCAST_MAX_ROWS:
         sql = sql.replace("/*+ BROADCAST(k) */ ", "")
@@ -149,7 +149,7 @@ def keyword_count_sql(
 
 KEYWORD_COUNT_PARAMETERISED_SQL = """
 SELECT word, count(*) AS count
-FROM tokens
+FROM tally_tokens
 WHERE array_contains(:keywords, word)
 GROUP BY word
 """
@@ -160,7 +160,7 @@ def keyword_count_sql_parameterised(
 ) -> DataFrame:
     """SQL form with the keywords bound as an array parameter, so quotes are matched literally."""
     kws = unique_keywords(keywords)
-    tokens(may_hold_any_keyword(lines, column, kws), column).createOrReplaceTempView("tokens")
+    tokens(may_hold_any_keyword(lines, column, kws), column).createOrReplaceTempView("tally_tokens")
     bound = F.array(*[F.lit(k) for k in kws]) if kws else F.array().cast("array<string>")
     return spark.sql(KEYWORD_COUNT_PARAMETERISED_SQL, args={"keywords": bound})
 

@@ -63,17 +63,17 @@ CITY_SCORE_SPARK_SQL = """
 SELECT t.state, t.city, t.orders,
        2 / (1 + exp(-t.orders)) - 1 AS squash_score_orders,
        tanh(t.orders) AS tanh_score_orders,
-       (SELECT max(orders) FROM city_totals) AS max_orders,
+       (SELECT max(orders) FROM tally_city_totals) AS max_orders,
        CAST(floor(CAST(10 * t.orders AS DECIMAL(20, 0))
-                  / CAST(nullif((SELECT max(orders) FROM city_totals), 0) AS DECIMAL(20, 0))) AS BIGINT)
+                  / CAST(nullif((SELECT max(orders) FROM tally_city_totals), 0) AS DECIMAL(20, 0))) AS BIGINT)
          AS score_orders
-FROM city_totals t
+FROM tally_city_totals t
 ORDER BY t.state, t.city
 """
 
 CITY_TOTALS_SPARK_SQL = """
 SELECT state, city, sum(quantity) AS orders
-FROM sales_records
+FROM tally_sales_records
 WHERE country = :country
 GROUP BY state, city
 """
@@ -84,8 +84,8 @@ def city_score_sql(spark: SparkSession, tables_dir: str, country: str = DEFAULT_
 
     The band divides in DECIMAL, so the floor is that of the exact ratio, as in :func:`city_score`.
     """
-    _sales(spark, tables_dir).createOrReplaceTempView("sales_records")
-    spark.sql(CITY_TOTALS_SPARK_SQL, args={"country": country}).createOrReplaceTempView("city_totals")
+    _sales(spark, tables_dir).createOrReplaceTempView("tally_sales_records")
+    spark.sql(CITY_TOTALS_SPARK_SQL, args={"country": country}).createOrReplaceTempView("tally_city_totals")
     return spark.sql(CITY_SCORE_SPARK_SQL)
 
 
@@ -419,13 +419,13 @@ COLUMN_NULL_COUNTS_SQL = (
 
 SQL_OVER_VIEW_QUERY = """
 SELECT country, count(*) AS n_rows, sum(quantity) AS orders
-FROM sales_records GROUP BY country
+FROM tally_sales_records GROUP BY country
 """
 
 
 def sql_over_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and units per country, written as SQL over a temporary view of the records."""
-    _sales(spark, tables_dir).createOrReplaceTempView("sales_records")
+    _sales(spark, tables_dir).createOrReplaceTempView("tally_sales_records")
     return spark.sql(SQL_OVER_VIEW_QUERY)
 
 
@@ -435,13 +435,13 @@ SELECT country, count(*) AS n_rows, CAST(sum(quantity) AS BIGINT) AS orders FROM
 
 SQL_PARAMETERISED_QUERY = """
 SELECT state, count(*) AS n_rows, sum(quantity) AS orders
-FROM sales_records WHERE country = :country GROUP BY state
+FROM tally_sales_records WHERE country = :country GROUP BY state
 """
 
 
 def sql_parameterised(spark: SparkSession, tables_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
     """Rows and units per state of one country; the country is bound as a value, never pasted."""
-    _sales(spark, tables_dir).createOrReplaceTempView("sales_records")
+    _sales(spark, tables_dir).createOrReplaceTempView("tally_sales_records")
     return spark.sql(SQL_PARAMETERISED_QUERY, args={"country": country})
 
 

@@ -29,6 +29,7 @@ import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tally.operators.joins import stored
 from tally.sources.tables import read_table
@@ -383,8 +384,8 @@ def encode_texts(documents: DataFrame, tokenizer_file: str, decode: bool = False
                 yield pa.record_batch([*batch.columns, *out], [*batch.schema.names, *added])
 
     kept = documents.select([c for c in documents.columns if c not in added])
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields)
-    return kept.mapInArrow(encode, f"{fields}, ids array<int>" + ", decoded string" * decode)
+    new = [T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())]
+    return kept.mapInArrow(encode, T.StructType([*kept.schema.fields, *new[: len(added)]]))
 
 
 def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -10,10 +10,11 @@ than a set number of bytes, its largest subtree is sent on to the next step and
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.sources.tables import read_table
@@ -105,8 +106,6 @@ class PatriciaTrie:
 
 def _insert_all(pick: Callable, keep_text: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def batched(found: Iterator[tuple[bytes, int | None, int]]) -> Iterator[pa.RecordBatch]:
-        import hashlib
-
         rows, size = [], 0
         for text, owner, n in found:
             rows.append((hashlib.sha256(text).digest(), text if keep_text else None, owner, n))
@@ -135,31 +134,52 @@ def _insert_all(pick: Callable, keep_text: bool) -> Callable[[Iterator[pa.Record
     return run
 
 
-def find_exact_copies(documents: DataFrame, keep: str = "smallest") -> DataFrame:
-    """(doc_id, keep_id, group_size, kept, text_sha256) for every row of (doc_id, text).
+def normalised(text: str = "text") -> Column:
+    """The text as it is compared: A to Z in lower case, null as empty."""
+    return F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER)
 
-    Null texts count as empty. ``keep`` says which id of equal texts stays, the smallest or the
-    largest; rows that repeat that id are all marked as kept. Rows without an id never own a group:
-    they are kept only when no row of their group has an id, and ``keep_id`` is null then.
-    """
+
+def text_key(text: str = "text") -> Column:
+    return F.sha2(F.encode(normalised(text), "UTF-8"), 256)
+
+
+def text_owners(documents: DataFrame, keep: str = "smallest") -> DataFrame:
+    """(text_sha256, keep_id, group_size) for every distinct text of (doc_id, text)."""
     pick = {"smallest": min, "largest": max}[keep]
-    text = F.translate(F.coalesce("text", F.lit("")), UPPER, LOWER)
-    rows = documents.select(F.col("doc_id").cast("long"), text.alias("text"))
+    rows = documents.select(F.encode(normalised(), "UTF-8").alias("bytes"), F.col("doc_id").cast("long").alias("owner"), F.lit(1).cast("long").alias("rows"))
     schema = "digest binary, bytes binary, owner long, rows long"
-    once = rows.select(F.encode("text", "UTF-8").alias("bytes"), F.col("doc_id").alias("owner"), F.lit(1).cast("long").alias("rows")).mapInArrow(
-        _insert_all(pick, True), schema
-    )
+    once = rows.mapInArrow(_insert_all(pick, True), schema)
     placed = once.select("bytes", "owner", "rows", F.length("bytes").alias("n"), F.xxhash64("digest").alias("h")).repartition("n", "h")
     best = F.min("owner") if keep == "smallest" else F.max("owner")
     # A text given up by a full trie comes in parts, which are added up here.
-    owners = (
+    return (
         placed.select("bytes", "owner", "rows").mapInArrow(_insert_all(pick, False), schema)
         .groupBy(F.lower(F.hex("digest")).alias("text_sha256"))
         .agg(best.alias("keep_id"), F.sum("rows").alias("group_size"))
     )
-    return rows.select("doc_id", F.sha2(F.encode("text", "UTF-8"), 256).alias("text_sha256")).join(owners, "text_sha256").select(
-        "doc_id", "keep_id", "group_size", F.coalesce(F.col("doc_id") == F.col("keep_id"), F.col("keep_id").isNull()).alias("kept"), "text_sha256"
-    )
+
+
+def find_exact_copies(documents: DataFrame, keep: str = "smallest") -> DataFrame:
+    """(doc_id, keep_id, group_size, kept, text_sha256) for every row of (doc_id, text).
+
+    Null texts count as empty. ``keep`` says which id of equal texts stays, the smallest or the
+    largest; rows that repeat that id are all marked as kept. Rows without an id never own a group:
+    they are kept only when no row of their group has an id, and ``keep_id`` is null then.
+    """
+    rows = documents.select(F.col("doc_id").cast("long"), text_key().alias("text_sha256"))
+    kept = F.coalesce(F.col("doc_id") == F.col("keep_id"), F.col("keep_id").isNull())
+    return rows.join(text_owners(documents, keep), "text_sha256").select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256")
+
+
+def drop_exact_copies(documents: DataFrame, keep: str = "smallest") -> DataFrame:
+    """One whole row of ``documents`` for each distinct text, with all its columns.
+
+    The join goes by text and id together, so the copies of one text are spread over all tasks.
+    """
+    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), text_key().alias("key"))
+    owners = text_owners(documents, keep).select(F.col("text_sha256").alias("owned"), "keep_id")
+    found = rows.join(owners, (rows.key == owners.owned) & rows.id.eqNullSafe(owners.keep_id))
+    return found.select("row", "key", "id").dropDuplicates(["key", "id"]).select("row.*")
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -34,6 +34,9 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, in_trai
     return stored(texts.join(F.broadcast(chosen), "doc_id"))
 
 
+EDGES_PER_TASK = 200_000
+
+
 class Cache(dict):
     """A dict that computes missing values with ``make`` and starts again when it gets too large."""
 
@@ -58,25 +61,19 @@ def components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     node with map-side minima; adaptive execution splits the joins of nodes with many edges.
     """
     x, y = F.col(a).cast("long"), F.col(b).cast("long")
-    stars = stored(
-        edges.where(x != y).select(F.greatest(x, y).alias("hi"), F.least(x, y).alias("lo")).distinct()
-    )
-    signature = F.struct(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)")))
+    stars = stored(edges.where(x != y).select(F.greatest(x, y).alias("hi"), F.least(x, y).alias("lo")).distinct())
+    signature = F.struct(F.count("*").alias("n"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)")))
     before = None
     while (now := stars.agg(signature).first()[0]) != before:
         before = now
-        both = stars.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
-            stars.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
-        )
+        ends = F.array(F.struct(F.col("hi").alias("u"), F.col("lo").alias("v")), F.struct(F.col("lo").alias("u"), F.col("hi").alias("v")))
+        both = stars.select(F.inline(ends))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        above = both.where("v > u").join(least, "u").select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct()
+        above = both.where("v > u").join(least, "u").select(F.col("v").alias("hi"), F.col("m").alias("lo"))
         lowest = above.groupBy("hi").agg(F.min("lo").alias("m"))
-        below = above.join(lowest, "hi")
-        stars = stored(
-            below.where("lo != m")
-            .select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
-            .unionByName(lowest.select("hi", F.col("m").alias("lo")))
-            .distinct()
-        )
-    members = stars.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
-    return members.unionByName(stars.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct())
+        # Each node hangs on its lowest neighbour, and so do its other lower neighbours.
+        hung = F.array(F.struct("hi", F.col("m").alias("lo")), F.struct(F.col("lo").alias("hi"), F.col("m").alias("lo")))
+        after = above.join(lowest, "hi").select(F.inline(hung)).where("hi != lo").distinct()
+        # As many tasks as the edges need, however many the session's shuffles have.
+        stars = stored(after.coalesce(1 + now["n"] // EDGES_PER_TASK))
+    return stars.select(F.inline(F.array(F.struct(F.col("hi").alias("node"), F.col("lo").alias("component")), F.struct(F.col("lo").alias("node"), F.col("lo").alias("component"))))).distinct()

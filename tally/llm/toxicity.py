@@ -81,7 +81,7 @@ class Automaton:
     def _step(self, state: tuple, letter: str) -> tuple:
         after: dict[int, int] = {}
         for node, spent in state:
-            if spent + 1 <= self.most[node] and node:  # a letter too many
+            if spent + 1 <= self.most[node]:  # a letter too many
                 after[node] = min(after.get(node, 99), spent + 1)
             for own, child in self.children[node].items():
                 cost = spent + (own != letter)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.functions.parse import parse_date as parse_date_text
+from tally.operators.joins import stored
 from tally.operators.scoring import city_score
 from tally.sources import exports as ex
 from tally.sources.schema import SALES_FIELDS, SALES_NAMES
@@ -295,9 +296,13 @@ SELECT c.file_name, g.first_file FROM content c JOIN groups g USING (body, n) WH
 
 
 def export_rejected_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export files whose header lacks a declared field, with the missing names in declared order."""
-    lines = ex.lines_table(_export_lines(spark, tables_dir))
-    return ex.rejected_files(ex.header_bindings(ex.table_headers(lines)))
+    """Export files whose header lacks a declared field, with the missing names in declared order.
+
+    A file without a first line lacks them all.
+    """
+    export_lines = _export_lines(spark, tables_dir)
+    bindings = stored(ex.header_bindings(ex.table_headers(ex.lines_table(export_lines))))
+    return ex.rejected_files(bindings).unionByName(ex.headerless_files(export_lines, bindings))
 
 
 EXPORT_REJECTED_FILES_SQL = (
@@ -308,10 +313,7 @@ EXPORT_REJECTED_FILES_SQL = (
 
 def export_duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of accepted files that an earlier-arriving file already delivered."""
-    export_lines = _export_lines(spark, tables_dir)
-    typed, _ = ex.ingest_table(export_lines)
-    arrivals = export_lines.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
-    return ex.duplicate_records(typed, arrivals)
+    return ex.duplicate_records(_export_lines(spark, tables_dir))
 
 
 EXPORT_DUPLICATE_RECORDS_SQL = (
@@ -320,7 +322,7 @@ EXPORT_DUPLICATE_RECORDS_SQL = (
     + ","
     + _DUCK_BINDINGS
     + ",\nr AS (SELECT "
-    + ", ".join(f"{_duck_parse(n, k)} AS {n}" for n, k in SALES_FIELDS)
+    + ", ".join(f"coalesce(r_{n}, '') AS {n}" for n in SALES_NAMES)
     + ", file_name AS source_file, line_no AS source_line FROM raw),"
     + """
 a AS (SELECT file_name, max(arrived_at) AS arrived_at FROM export_lines GROUP BY 1),

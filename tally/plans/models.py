@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.operators.joins import stored
 from tally.sources.tables import read_table
 
 REGRESSORS = ("sales", "discount", "quantity", "shipping_cost")
@@ -42,7 +43,10 @@ def fit_linear(rows: DataFrame, target: str, regressors: tuple[str, ...]) -> tup
     for i, j in pairs:
         xtx[i, j] = xtx[j, i] = sums[f"xx_{i}_{j}"]
     xty = np.array([sums[f"xy_{i}"] for i in range(k)])
-    slopes = np.linalg.lstsq(xtx, xty, rcond=None)[0]
+    # Each regressor in units of its own spread, so that small ones are not taken for noise.
+    spread = np.sqrt(np.diag(xtx))
+    spread[spread == 0] = 1.0
+    slopes = np.linalg.lstsq(xtx / np.outer(spread, spread), xty / spread, rcond=None)[0] / spread
     intercept = mean[target] - float(np.dot(slopes, [mean[r] for r in regressors]))
     return slopes, intercept, n
 
@@ -55,7 +59,7 @@ def profit_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     sales = read_table(spark, tables_dir, "store_orders")
     cols = ["profit", *REGRESSORS]
-    complete = sales.select(*cols).where(F.greatest(*[F.col(c).isNull() for c in cols]) == F.lit(False))
+    complete = sales.select(*cols).where(" AND ".join(f"{c} IS NOT NULL" for c in cols))
     slopes, intercept, n = fit_linear(complete, "profit", REGRESSORS)
     terms = [("intercept", float(intercept), n)] + [(r, float(b), n) for r, b in zip(REGRESSORS, slopes)]
     return spark.createDataFrame(terms, "term string, coefficient double, n_rows bigint")
@@ -82,7 +86,7 @@ def city_clusters(spark: SparkSession, tables_dir: str, k: int = 4, seed: int =
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    feats = city_features(spark, tables_dir)
+    feats = stored(city_features(spark, tables_dir))
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=["orders", "revenue", "profit"], outputCol="raw"),
@@ -101,8 +105,8 @@ NUMERIC = ("sales", "quantity", "discount", "profit", "shipping_cost")
 def order_priority_classifier(spark: SparkSession, tables_dir: str, test_share: float = 0.2, seed: int = 42) -> DataFrame:
     """Predict an order line's priority from its other fields; score held-out lines.
 
-    Lines with a known priority are split at random (fixed seed) into training and held-out
-    parts. Priority is an attribute of the order, so a held-out line whose order has lines in
+    Lines with a known priority are split by a hash of their fields into training and held-out
+    parts, so exact copies of a line fall on the same side. Priority is an attribute of the order, so a held-out line whose order has lines in
     the training part takes their most frequent priority - an aggregate per order joined on
     ``order_id`` (a handful of lines per order, so no key is hot). Other lines get the
     prediction of a multinomial logistic regression trained on one-hot categorical fields,
@@ -122,13 +126,14 @@ def order_priority_classifier(spark: SparkSession, tables_dir: str, test_share:
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in NUMERIC],
         F.coalesce(F.datediff("ship_date", "order_date").cast("double"), F.lit(-1.0)).alias("days_to_ship"),
     )
-    train, held_out = labelled.randomSplit([1 - test_share, test_share], seed=seed)
+    draw = F.pmod(F.xxhash64(F.lit(seed), *labelled.columns), F.lit(10_000)) < int(10_000 * test_share)
+    train, held_out = labelled.where(~draw), labelled.where(draw)
     label = StringIndexer(inputCol="order_priority", outputCol="label")
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=list(CATEGORICAL), outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL])
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + [*NUMERIC, "days_to_ship"], outputCol="features")
     lr = LogisticRegression(maxIter=100, family="multinomial", featuresCol="features", labelCol="label")
-    model = Pipeline(stages=[label, *indexers, encoder, assembler, lr]).fit(train)
+    model = Pipeline(stages=[label, indexer, encoder, assembler, lr]).fit(train)
     scored = model.transform(held_out)
     names = IndexToString(inputCol="prediction", outputCol="model_priority", labels=model.stages[0].labels)
     predicted = names.transform(scored).select("order_id", "row_id", "order_priority", "model_priority")

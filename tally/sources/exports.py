@@ -245,28 +245,29 @@ def duplicate_files(export_lines: DataFrame) -> DataFrame:
     return sigs.join(groups, ["n", "s1", "s2"]).select("file_name", "first_file")
 
 
-def duplicate_records(typed: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Records that repeat, in all 24 declared fields, a record of an earlier-arriving file.
-
-    ``typed`` is loaded records (:func:`ingest_table`); ``arrivals`` holds ``file_name,
-    arrived_at``. For each distinct content the first record - earliest arrival, then file
-    name, then line - is found by a partial aggregate, and every record is joined back to its
-    content's first; those whose first lies in another file are reported with it as
-    ``source_file, source_line, first_file, first_line``. Records repeated inside the file
-    that delivered them first are not re-deliveries. A content shared by very many records
-    is a hot join key, which adaptive execution splits across tasks.
+def duplicate_records(export_lines: DataFrame) -> DataFrame:
+    """Records that repeat, in the text of all 24 declared fields, a record of an earlier-arriving file.
+
+    Texts are compared as delivered, so two different unreadable values never match; a field
+    beyond the end of its line counts as empty. Each record is reduced to a digest of its fields
+    in declared order, joined by tabs, which no field can hold. Only digests that occur in
+    several files are joined back, to report each later record with the first one - earliest
+    arrival, then file name, then line - as ``source_file, source_line, first_file, first_line``.
+    Records repeated inside the file that delivered them first are not re-deliveries.
     """
-    files = arrivals.withColumnRenamed("file_name", "source_file")
-    rows = join_small(typed, files, "source_file")
-    first = F.min(F.struct("arrived_at", "source_file", "source_line")).alias("_first")
-    firsts = rows.groupBy(*SALES_NAMES).agg(first)
-    r, f = rows.alias("_r"), firsts.alias("_f")
-    same = [F.col(f"_r.{n}").eqNullSafe(F.col(f"_f.{n}")) for n in SALES_NAMES]
-    joined = r.join(f, same)
-    repeated = joined.where(F.col("_f._first.source_file") != F.col("_r.source_file"))
-    return repeated.select(
-        F.col("_r.source_file").alias("source_file"),
-        F.col("_r.source_line").alias("source_line"),
-        F.col("_f._first.source_file").alias("first_file"),
-        F.col("_f._first.source_line").alias("first_line"),
+    lines = lines_table(export_lines)
+    bindings = stored(header_bindings(table_headers(lines)))
+    positions = bindings.where("accepted").select("file_name", *[_pos(n) for n in SALES_NAMES])
+    keep = {"source_file": F.col("file_name"), "source_line": F.col("line_no")}
+    split = _split_records(join_small(table_records(lines), positions, "file_name", store=False), keep)
+    raw = raw_fields(F.col("_fields"))
+    digest = F.md5(F.concat_ws(FIELD_SEPARATOR, *[F.coalesce(raw[n], F.lit("")) for n in SALES_NAMES]))
+    arrivals = export_lines.groupBy(F.col("file_name").alias("source_file")).agg(F.max("arrived_at").alias("arrived_at"))
+    rows = join_small(split.select("source_file", "source_line", digest.alias("digest")), arrivals, "source_file")
+    firsts = (
+        rows.groupBy("digest")
+        .agg(F.min(F.struct("arrived_at", "source_file", "source_line")).alias("first"), (F.min("source_file") != F.max("source_file")).alias("spread"))
+        .where("spread")
     )
+    later = rows.join(firsts, "digest").where(F.col("first.source_file") != F.col("source_file"))
+    return later.select("source_file", "source_line", F.col("first.source_file").alias("first_file"), F.col("first.source_line").alias("first_line"))

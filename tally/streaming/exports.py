@@ -54,7 +54,8 @@ def export_ingest_stream(
     def load(batch: DataFrame, batch_id: int) -> None:
         typed, bindings = ex.ingest_table(batch, store=False)
         write_batch(typed, table_dir, batch_id)
-        write_batch(ex.rejected_files(bindings), rejected_dir, batch_id)
+        rejected = ex.rejected_files(bindings).unionByName(ex.headerless_files(batch, bindings))
+        write_batch(rejected, rejected_dir, batch_id)
 
     stream = landing_stream(spark, landing_dir, EXPORT_LINES_SCHEMA, files_per_batch)
     return _start(stream, load, checkpoint_dir, available_now)
@@ -83,9 +84,8 @@ def city_score_stream(
         typed, _ = ex.ingest_table(batch, store=False)
         kept = filter_equals(typed.select("country", "state", "city", "quantity"), "country", country)
         added = kept.select("state", "city", "quantity")
-        previous = _read_if_present(spark, batch_dir(totals_dir, batch_id - 1)) if batch_id > 0 else None
-        if previous is not None:
-            added = added.unionByName(previous)
+        if batch_id > 0:
+            added = added.unionByName(_earlier_totals(spark, batch_dir(totals_dir, batch_id - 1)))
         running = added.groupBy("state", "city").agg(F.sum("quantity").alias("quantity"))
         write_batch(running, totals_dir, batch_id)
         scores = score_groups(spark.read.parquet(batch_dir(totals_dir, batch_id)), ["state", "city"])
@@ -95,12 +95,12 @@ def city_score_stream(
     return _start(stream, update, checkpoint_dir, available_now)
 
 
-def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet folder at ``path``, or None when no earlier batch wrote it."""
+def _earlier_totals(spark: SparkSession, path: str) -> DataFrame:
+    """The running totals that the batch before left at ``path``; without them counting would start anew."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        raise RuntimeError(f"the running totals of the batch before are missing: {path}") from error
 
 
 def late_export_rows(

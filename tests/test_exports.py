@@ -180,3 +180,14 @@ def test_loader_lists_rejected_and_headerless_files(spark, tmp_path):
     assert table.count() == 5
     got = {r.file_name: r.missing_fields for r in rejected.collect()}
     assert got == {"d.tsv": ["sub_category"], "e.tsv": SALES_NAMES}
+
+
+def test_redelivered_records_are_found_by_their_delivered_text(spark):
+    # Made up for the test: a re-delivery, a repeat inside one file, and two different unreadable values.
+    again, twice = _record(row_id="1", quantity="3"), _record(row_id="2", quantity="5")
+    files = {
+        "first.tsv": [HEADER, again, twice, twice, _record(row_id="3", quantity="x")],
+        "second.tsv": [HEADER, _record(row_id="3", quantity="1,234"), again],
+    }
+    found = ex.duplicate_records(_lines_df(spark, files)).collect()
+    assert [tuple(r) for r in found] == [("second.tsv", 3, "first.tsv", 2)]

@@ -58,3 +58,11 @@ def test_city_clusters_assign_each_city_to_its_nearest_centre(spark, sf01):
     nearest = np.array(labels)[np.argmin(((scaled[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2), axis=1)]
     # A settled k-means solution puts (almost) every point with its nearest centre.
     assert (nearest == clusters["cluster"].to_numpy()).mean() >= 0.99
+
+
+def test_fit_linear_keeps_small_regressors(spark):
+    rng = np.random.default_rng(4)
+    large, small = rng.normal(scale=2.5e8, size=400), rng.uniform(0, 0.8, 400)
+    df = spark.createDataFrame([(float(a), float(b), float(2 * a - 50 * b)) for a, b in zip(large, small)], "a double, b double, y double")
+    slopes, _, _ = models.fit_linear(df, "y", ("a", "b"))
+    assert np.allclose(slopes, [2.0, -50.0], rtol=1e-3)

@@ -19,7 +19,7 @@ from tally.operators.scoring import city_score
 from tally.sources import exports as ex
 from tally.sources.schema import SALES_FIELDS, SALES_NAMES
 from tally.sources.tables import fresh_dir, read_table
-from tally.sources.tsv import read_tsv, write_tsv
+from tally.sources.tsv import read_tsv, read_tsv_inferred, write_tsv
 
 log = logging.getLogger(__name__)
 
@@ -123,6 +123,18 @@ def scan_tsv_typed(spark: SparkSession, folder: str) -> DataFrame:
     return typed.select(*SALES_NAMES)
 
 
+def scan_tsv_inferred(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """Records of a folder of export files with each column's type inferred from the delivered texts.
+
+    Files can name their fields in different orders, which one inferring read cannot bind. So the
+    field texts are first written in one order, unchanged, to ``work_dir`` (by default a new
+    folder). A column with a text that is no number stays text.
+    """
+    work_dir = work_dir or fresh_dir(spark, "export-texts")
+    write_tsv(ex.folder_texts(spark, folder), work_dir, quoted=False)
+    return read_tsv_inferred(spark, work_dir, quoted=False)
+
+
 def city_score_report(
     spark: SparkSession,
     input_dir: str,
@@ -134,7 +146,8 @@ def city_score_report(
     """The whole scoring job: export files in, one sorted tab-separated score file out.
 
     1. Bind the export files under ``input_dir`` (header by name, file by file) and write the
-       typed records to a Parquet table in ``work_dir`` - one pass over the raw text.
+       typed records to a Parquet table in ``work_dir``: two light scans of the text for the
+       headers and one for the records.
     2. Report the number of records read (from the table's metadata, no second pass).
     3. Score ``country``'s cities from the table, reading only the four columns it needs.
     4. Write exactly one tab-separated file, rows in (state, city) order, into ``output_dir``,

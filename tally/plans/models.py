@@ -106,10 +106,10 @@ def order_priority_classifier(spark: SparkSession, tables_dir: str, test_share:
     """Predict an order line's priority from its other fields; score held-out lines.
 
     Lines with a known priority are split by a hash of their fields into training and held-out
-    parts, so exact copies of a line fall on the same side. Priority is an attribute of the order, so a held-out line whose order has lines in
-    the training part takes their most frequent priority - an aggregate per order joined on
-    ``order_id`` (a handful of lines per order, so no key is hot). Other lines get the
-    prediction of a multinomial logistic regression trained on one-hot categorical fields,
+    parts, so exact copies of a line fall on the same side. Priority is an attribute of the order,
+    so a held-out line whose order has lines in the training part takes their most frequent
+    priority - an aggregate per order joined on ``order_id`` (a handful of lines per order, so no
+    key is hot). Other lines get the prediction of a multinomial logistic regression trained on one-hot categorical fields,
     numeric fields (missing as 0) and days to ship. Columns of the held-out result: order_id,
     row_id, order_priority, predicted_priority, predicted_from ("order" or "model"), correct.
     """

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.parse import is_bad_value
 from tally.functions.tokens import drop_final_cr
-from tally.operators.joins import join_small, stored
+from tally.operators.joins import BROADCAST_MAX_ROWS, join_small, stored
 from tally.sources.schema import SALES_FIELDS, SALES_NAMES, parse_columns
 
 FIELD_SEPARATOR = "\t"
@@ -192,30 +192,54 @@ def folder_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _join_per_file(lines: DataFrame, small: DataFrame, on: str | list[str]) -> DataFrame:
+    """Join folder lines with a table of at most one row per file.
+
+    The number of files comes from the scan's listing, so checking the broadcast reads no text.
+    """
+    few = len(lines.inputFiles()) <= BROADCAST_MAX_ROWS
+    return lines.join(F.broadcast(small) if few else small, on)
+
+
 def folder_headers(lines: DataFrame) -> DataFrame:
-    """``_file, header, _header_seq``: the first line of each file, without a byte order mark."""
+    """``_file, _header_seq, header``: the first line of each file, without a byte order mark.
+
+    Only the smallest sequence id per file is aggregated, which hashes without a sort; the text of
+    those lines is then picked out by a join.
+    """
     starts = lines.where(F.col("_block") == 0)
-    firsts = starts.groupBy("_file").agg(F.min_by("text", "_seq").alias("header"), F.min("_seq").alias("_header_seq"))
+    firsts = starts.groupBy("_file").agg(F.min("_seq").alias("_seq"))
+    found = _join_per_file(starts, firsts, ["_file", "_seq"])
     # A file saved with a UTF-8 byte order mark carries it before its first field name.
-    return firsts.withColumn("header", F.regexp_replace("header", "^\ufeff", ""))
+    return found.select("_file", F.col("_seq").alias("_header_seq"), F.regexp_replace("text", "^\ufeff", "").alias("header"))
 
 
-def ingest_folder(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Typed records (24 declared columns plus ``source_file``) and bindings from a folder of exports.
+def _folder_records(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Record lines of accepted files with their field positions, and the bindings of all files.
 
-    The first split of every file gives its header; the bindings are joined to all lines, whose
-    header rows are dropped by their sequence id. The bindings stay part of the same plan as
-    the records (only their size is checked ahead), so both scans always see the same split of
-    files into partitions, and hence the same sequence ids, whatever the reader settings are
-    when the job runs.
+    The bindings stay part of the same plan as the records, so all scans see the same split of
+    files into partitions, and hence the same sequence ids, whatever the reader settings are when
+    the job runs. A job over the records scans the text three times: for the sequence ids of the
+    headers, for the headers and for the records.
     """
     lines = folder_lines(spark, path)
     bindings = header_bindings(folder_headers(lines))
     accepted = bindings.where("accepted").select("_file", "_header_seq", *[_pos(n) for n in SALES_NAMES])
-    joined = join_small(lines, accepted, "_file", store=False)
-    body = joined.where((F.col("_seq") != F.col("_header_seq")) & (F.col("text") != ""))
-    typed = typed_records(body, {"source_file": F.col("_file")})
-    return typed, bindings.withColumnRenamed("_file", "file_name")
+    joined = _join_per_file(lines, accepted, "_file")
+    return joined.where((F.col("_seq") != F.col("_header_seq")) & (F.col("text") != "")), bindings
+
+
+def ingest_folder(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Typed records (24 declared columns plus ``source_file``) and bindings from a folder of exports."""
+    records, bindings = _folder_records(spark, path)
+    return typed_records(records, {"source_file": F.col("_file")}), bindings.withColumnRenamed("_file", "file_name")
+
+
+def folder_texts(spark: SparkSession, path: str) -> DataFrame:
+    """The 24 declared fields of every record of a folder of exports, as the text delivered."""
+    records, _ = _folder_records(spark, path)
+    raw = raw_fields(F.col("_fields"))
+    return _split_records(records, {}).select(*[raw[n].alias(n) for n in SALES_NAMES])
 
 
 # --- files delivered twice ---------------------------------------------------------------------

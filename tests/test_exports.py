@@ -108,7 +108,7 @@ def test_folder_form_finds_headers_across_many_splits(spark, tmp_path):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
     try:
         typed, _ = ex.ingest_folder(spark, str(folder))
-        assert typed.rdd.getNumPartitions() >= 1
+        assert typed.rdd.getNumPartitions() > 1
         got = typed.agg(F.count(F.lit(1)), F.sum("row_id"), F.sum("quantity")).first()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
@@ -129,6 +129,48 @@ def test_folder_form_survives_a_change_of_split_size(spark, tmp_path):
     assert tuple(got) == (20000, sum(range(20000)))
 
 
+def test_folder_form_never_sorts_the_lines(spark, tmp_path):
+    (tmp_path / "a.tsv").write_text(HEADER + "\n" + _record(row_id="1") + "\n")
+    typed, _ = ex.ingest_folder(spark, str(tmp_path))
+    plan = typed._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Sort" not in plan
+
+
+def test_types_are_inferred_from_delivered_texts(spark, tmp_path):
+    from tally.plans.exports import scan_tsv_inferred
+
+    # Made up for the test: two field orders, one unreadable quantity, an inch mark and an empty file.
+    folder = tmp_path / "in"
+    folder.mkdir()
+    (folder / "a.tsv").write_text(HEADER + "\n" + _record(row_id="1", quantity="x", sales="2.5", product_name='"Frame 5"') + "\n")
+    backwards = list(reversed(SALES_NAMES))
+    record = {"row_id": "2", "quantity": "3", "sales": "4", "product_name": 'Shelf 10"'}
+    (folder / "b.tsv").write_text("\t".join(backwards) + "\r\n" + "\t".join(record.get(n, "") for n in backwards) + "\r\n")
+    (folder / "c.tsv").write_text("")
+    found = scan_tsv_inferred(spark, str(folder), str(tmp_path / "work"))
+    types = dict(found.dtypes)
+    assert (types["row_id"], types["quantity"], types["sales"]) == ("int", "string", "double")
+    rows = sorted(tuple(r) for r in found.select("row_id", "quantity", "sales", "product_name").collect())
+    assert rows == [(1, "x", 2.5, '"Frame 5"'), (2, "3", 4.0, 'Shelf 10"')]
+
+
+def test_line_counts_leave_out_empty_lines_and_the_header(spark):
+    stats = {r.file_name: (r.n_lines, r.n_records) for r in ex.file_stats(_lines_df(spark, _files())).collect()}
+    assert stats == {"a.tsv": (5, 3), "b.tsv": (3, 1), "c.tsv": (2, 1), "d.tsv": (2, 1)}
+
+
+def test_loading_again_after_a_broken_write_holds_each_record_once(spark, tmp_path):
+    from tally.plans.exports import load_exports
+
+    table = tmp_path / "records"
+    lines = _lines_df(spark, _files())
+    load_exports(spark, lines, str(table))
+    # As an interrupted write leaves it: data files without the mark of a finished job.
+    (table / "_SUCCESS").unlink()
+    again, rejected = load_exports(spark, lines, str(table))
+    assert (again.count(), rejected.count()) == (5, 1)
+
+
 def test_duplicate_files_by_content(spark):
     later = datetime.datetime(2016, 3, 1)
     rows = [

@@ -205,11 +205,13 @@ def folder_headers(lines: DataFrame) -> DataFrame:
     """``_file, _header_seq, header``: the first line of each file, without a byte order mark.
 
     Only the smallest sequence id per file is aggregated, which hashes without a sort; the text of
-    those lines is then picked out by a join.
+    those lines is then picked out by a join. Gathering them by file afterwards keeps filters on the
+    header from being moved ahead of the join, where they would be worked out for every line.
     """
     starts = lines.where(F.col("_block") == 0)
     firsts = starts.groupBy("_file").agg(F.min("_seq").alias("_seq"))
     found = _join_per_file(starts, firsts, ["_file", "_seq"])
+    found = found.groupBy("_file").agg(F.min("_seq").alias("_seq"), F.collect_list("text")[0].alias("text"))
     # A file saved with a UTF-8 byte order mark carries it before its first field name.
     return found.select("_file", F.col("_seq").alias("_header_seq"), F.regexp_replace("text", "^\ufeff", "").alias("header"))
 

@@ -16,6 +16,8 @@ Jobs:
   keyword counts per UTC hour of file arrival.
 * ``city-score-stream --landing DIR --output DIR --work DIR --checkpoint DIR [--country C] [--once]``
   - keep one country's city score current as export files land.
+
+The four streams take ``--plain-text`` when the landing files are text or tab-separated files themselves.
 """
 
 from __future__ import annotations
@@ -59,6 +61,7 @@ def main(argv: list[str] | None = None) -> int:
     ks.add_argument("--output", required=True)
     ks.add_argument("--checkpoint", required=True)
     ks.add_argument("--keyword", action="append", dest="keywords")
+    ks.add_argument("--plain-text", action="store_true", help="the landing files are plain text, not Parquet")
     ks.add_argument("--once", action="store_true", help="process the files present, then stop")
     ks.add_argument("--master", default=None)
 
@@ -67,6 +70,7 @@ def main(argv: list[str] | None = None) -> int:
     es.add_argument("--table", required=True)
     es.add_argument("--rejected", required=True)
     es.add_argument("--checkpoint", required=True)
+    es.add_argument("--plain-text", action="store_true", help="the landing files are plain text, not Parquet")
     es.add_argument("--once", action="store_true", help="process the files present, then stop")
     es.add_argument("--master", default=None)
 
@@ -75,6 +79,7 @@ def main(argv: list[str] | None = None) -> int:
     kh.add_argument("--output", required=True)
     kh.add_argument("--checkpoint", required=True)
     kh.add_argument("--keyword", action="append", dest="keywords")
+    kh.add_argument("--plain-text", action="store_true", help="the landing files are plain text, not Parquet")
     kh.add_argument("--once", action="store_true", help="process the files present, then stop")
     kh.add_argument("--master", default=None)
 
@@ -84,6 +89,7 @@ def main(argv: list[str] | None = None) -> int:
     cs.add_argument("--work", required=True, help="folder for the running totals")
     cs.add_argument("--checkpoint", required=True)
     cs.add_argument("--country", default="United States")
+    cs.add_argument("--plain-text", action="store_true", help="the landing files are plain text, not Parquet")
     cs.add_argument("--once", action="store_true", help="process the files present, then stop")
     cs.add_argument("--master", default=None)
 
@@ -116,7 +122,7 @@ def main(argv: list[str] | None = None) -> int:
         spark = _session(args.master, "tally-keyword-stream")
         query = keyword_count_stream(
             spark, args.landing, args.output, args.checkpoint, args.keywords or DEFAULT_KEYWORDS,
-            files_per_batch=None, available_now=args.once,
+            files_per_batch=None, available_now=args.once, plain_text=args.plain_text,
         )
         query.awaitTermination()
     elif args.job == "keyword-hourly":
@@ -126,7 +132,7 @@ def main(argv: list[str] | None = None) -> int:
         spark = _session(args.master, "tally-keyword-hourly")
         query = keyword_count_hourly(
             spark, args.landing, args.output, args.checkpoint, args.keywords or DEFAULT_KEYWORDS,
-            files_per_batch=None, available_now=args.once,
+            files_per_batch=None, available_now=args.once, plain_text=args.plain_text,
         )
         query.awaitTermination()
     elif args.job == "city-score-stream":
@@ -135,7 +141,7 @@ def main(argv: list[str] | None = None) -> int:
         spark = _session(args.master, "tally-city-score-stream")
         query = city_score_stream(
             spark, args.landing, args.output, args.work, args.checkpoint, args.country,
-            files_per_batch=None, available_now=args.once,
+            files_per_batch=None, available_now=args.once, plain_text=args.plain_text,
         )
         query.awaitTermination()
     else:
@@ -143,7 +149,8 @@ def main(argv: list[str] | None = None) -> int:
 
         spark = _session(args.master, "tally-export-stream")
         query = export_ingest_stream(
-            spark, args.landing, args.table, args.rejected, args.checkpoint, files_per_batch=None, available_now=args.once
+            spark, args.landing, args.table, args.rejected, args.checkpoint,
+            files_per_batch=None, available_now=args.once, plain_text=args.plain_text,
         )
         query.awaitTermination()
     spark.stop()

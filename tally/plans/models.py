@@ -148,3 +148,8 @@ def order_priority_classifier(spark: SparkSession, tables_dir: str, test_share:
         F.when(F.col("order_known").isNotNull(), F.lit("order")).otherwise(F.lit("model")).alias("predicted_from"),
         (F.col("order_priority") == best).alias("correct"),
     )
+
+
+def priority_accuracy(scored: DataFrame) -> DataFrame:
+    """``predicted_from, n_lines, accuracy``: how well held-out lines of known and of new orders are predicted."""
+    return scored.groupBy("predicted_from").agg(F.count("*").alias("n_lines"), F.avg(F.col("correct").cast("double")).alias("accuracy"))

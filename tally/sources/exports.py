@@ -175,7 +175,7 @@ def headerless_files(export_lines: DataFrame, bindings: DataFrame) -> DataFrame:
 # --- exports as a folder of files --------------------------------------------------------------
 
 
-def folder_lines(spark: SparkSession, path: str) -> DataFrame:
+def folder_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Lines of every file under ``path``: ``_file, _block, _seq, text``.
 
     ``_seq`` increases along each file within a scan partition, and the partition that starts a
@@ -216,7 +216,7 @@ def folder_headers(lines: DataFrame) -> DataFrame:
     return found.select("_file", F.col("_seq").alias("_header_seq"), F.regexp_replace("text", "^\ufeff", "").alias("header"))
 
 
-def _folder_records(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+def _folder_records(spark: SparkSession, path: str | list[str]) -> tuple[DataFrame, DataFrame]:
     """Record lines of accepted files with their field positions, and the bindings of all files.
 
     The bindings stay part of the same plan as the records, so all scans see the same split of
@@ -231,7 +231,7 @@ def _folder_records(spark: SparkSession, path: str) -> tuple[DataFrame, DataFram
     return joined.where((F.col("_seq") != F.col("_header_seq")) & (F.col("text") != "")), bindings
 
 
-def ingest_folder(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+def ingest_folder(spark: SparkSession, path: str | list[str]) -> tuple[DataFrame, DataFrame]:
     """Typed records (24 declared columns plus ``source_file``) and bindings from a folder of exports."""
     records, bindings = _folder_records(spark, path)
     return typed_records(records, {"source_file": F.col("_file")}), bindings.withColumnRenamed("_file", "file_name")

@@ -1,7 +1,7 @@
 """Export files loaded and scored continuously as they land, each exactly once.
 
-Files land as Parquet with the ``export_lines`` columns, each export file whole inside one
-landing file, and are taken in modification order by Spark's file source. Binding a record
+Files land as tab-separated text, or as Parquet with the ``export_lines`` columns, each export
+file whole inside one landing file, and are taken in modification order by Spark's file source. Binding a record
 needs its own file's header, so every micro-batch is bound as a static DataFrame inside
 ``foreachBatch`` with the same code as the batch loader (:mod:`tally.sources.exports`).
 
@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tally.operators.scoring import filter_equals, score_groups
 from tally.sources import exports as ex
-from tally.streaming.landing import batch_dir, landing_stream, read_batches, reusing_batch, write_batch
+from tally.streaming.landing import batch_dir, file_stream, landing_stream, literal_path, read_batches, reusing_batch, write_batch
 
 EXPORT_LINES_SCHEMA = T.StructType(
     [
@@ -40,6 +40,26 @@ def _start(stream: DataFrame, handle, checkpoint_dir: str, available_now: bool)
     return writer.start()
 
 
+def _stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None, plain_text: bool) -> DataFrame:
+    if plain_text:
+        return file_stream(spark, landing_dir, files_per_batch)
+    return landing_stream(spark, landing_dir, EXPORT_LINES_SCHEMA, files_per_batch)
+
+
+def _bind(batch: DataFrame, plain_text: bool) -> tuple[DataFrame, DataFrame]:
+    """Typed records and rejected files of one batch.
+
+    A batch of plain files holds only their paths, which the folder loader then reads, so a large
+    file is split across tasks. Files of zero bytes have no lines and are passed over.
+    """
+    if not plain_text:
+        typed, bindings = ex.ingest_table(batch, store=False)
+        return typed, ex.rejected_files(bindings).unionByName(ex.headerless_files(batch, bindings))
+    paths = [literal_path(file.path) for file in batch.select("path").collect()]
+    typed, bindings = ex.ingest_folder(batch.sparkSession, paths)
+    return typed, ex.rejected_files(bindings)
+
+
 def export_ingest_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -48,16 +68,20 @@ def export_ingest_stream(
     checkpoint_dir: str,
     files_per_batch: int | None = 1,
     available_now: bool = True,
+    plain_text: bool = False,
 ) -> StreamingQuery:
-    """Append each batch's typed records to ``table_dir`` and its rejected files to ``rejected_dir``."""
+    """Append each batch's typed records to ``table_dir`` and its rejected files to ``rejected_dir``.
+
+    With ``plain_text`` the landing files are tab-separated exports themselves; their records carry
+    ``source_file`` but no line number.
+    """
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        typed, bindings = ex.ingest_table(batch, store=False)
+        typed, rejected = _bind(batch, plain_text)
         write_batch(typed, table_dir, batch_id)
-        rejected = ex.rejected_files(bindings).unionByName(ex.headerless_files(batch, bindings))
         write_batch(rejected, rejected_dir, batch_id)
 
-    stream = landing_stream(spark, landing_dir, EXPORT_LINES_SCHEMA, files_per_batch)
+    stream = _stream(spark, landing_dir, files_per_batch, plain_text)
     return _start(stream, load, checkpoint_dir, available_now)
 
 
@@ -70,6 +94,7 @@ def city_score_stream(
     country: str = "United States",
     files_per_batch: int | None = 1,
     available_now: bool = True,
+    plain_text: bool = False,
 ) -> StreamingQuery:
     """Keep one country's city score current in ``output_dir`` as export files land.
 
@@ -77,11 +102,12 @@ def city_score_stream(
     ``n - 1`` and writes the sum as running totals ``n`` under ``work_dir``; the score table
     derived from them is published as snapshot ``n`` under ``output_dir``. Each batch therefore costs one row
     per city, however many batches came before, and a replayed batch rewrites the same folders.
+    With ``plain_text`` the landing files are tab-separated exports themselves.
     """
     totals_dir = os.path.join(work_dir, "running_totals")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        typed, _ = ex.ingest_table(batch, store=False)
+        typed, _ = _bind(batch, plain_text)
         kept = filter_equals(typed.select("country", "state", "city", "quantity"), "country", country)
         added = kept.select("state", "city", "quantity")
         if batch_id > 0:
@@ -91,7 +117,7 @@ def city_score_stream(
         scores = score_groups(spark.read.parquet(batch_dir(totals_dir, batch_id)), ["state", "city"])
         write_batch(scores, output_dir, batch_id)
 
-    stream = landing_stream(spark, landing_dir, EXPORT_LINES_SCHEMA, files_per_batch)
+    stream = _stream(spark, landing_dir, files_per_batch, plain_text)
     return _start(stream, update, checkpoint_dir, available_now)
 
 

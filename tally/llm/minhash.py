@@ -10,7 +10,9 @@ Jaccard similarity.
 Texts that agree in a whole band of bins are candidates. Candidates are gathered into groups,
 groups into blocks of bounded size, and the full sets are compared inside the blocks. In groups of
 several blocks, the texts that are not yet linked to the group's main part are also compared with
-every other block. So no pair of candidates is left out, and no list of pairs is ever made.
+all texts that share a band with them. Those are dealt into blocks too, and two blocks meet at a
+time. So no pair of candidates is left out, no list of pairs is ever made, and no comparison holds
+more than two blocks.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.llm.common import Cache, components
@@ -160,6 +162,23 @@ def _sets(words: int):
     return run
 
 
+def _meetings(members: DataFrame) -> DataFrame:
+    """Which texts meet: (band, low, high, doc_id, asked), from (doc_id, band, asked).
+
+    The asked texts of a band and its others are dealt into blocks. Each block of asked texts meets
+    every other block, and only bands with asked texts have meetings.
+    """
+    def blocks(rows: Column) -> Column:
+        return F.ceil(F.count_if(rows) / BLOCK).cast("int")
+
+    sizes = members.groupBy("band").agg(blocks(F.col("asked")).alias("askers"), blocks(~F.col("asked")).alias("others"), F.count("*").alias("n"))
+    hashed, every = F.xxhash64("doc_id"), F.col("askers") + F.col("others")
+    own = F.when(F.col("asked"), F.pmod(hashed, "askers")).otherwise(F.col("askers") + F.pmod(hashed, F.greatest("others", F.lit(1))))
+    partners = F.sequence(F.lit(0), F.when(F.col("asked"), every).otherwise(F.col("askers")) - 1)
+    dealt = members.join(sizes.where("askers > 0 and n > 1"), "band").select("band", "doc_id", "asked", own.alias("own"), every.alias("every"), F.explode(partners).alias("partner"))
+    return dealt.where("partner != own or every = 1").select("band", F.least("own", "partner").alias("low"), F.greatest("own", "partner").alias("high"), "doc_id", "asked")
+
+
 def find_near_copies(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of (doc_id, text).
 
@@ -188,14 +207,12 @@ def find_near_copies(documents: DataFrame, words: int = 5, percent: int = 80) ->
     split = sets.where("blocks > 1")
     if not split.isEmpty():
         parts = components(links)
-        placed = split.join(parts, split.doc_id == parts.node, "left").select(split["*"], F.coalesce("component", "doc_id").alias("part"))
+        placed = split.join(parts, split.doc_id == parts.node, "left").select("doc_id", "pool", F.coalesce("component", "doc_id").alias("part")).distinct()
         count = placed.groupBy("pool", "part").agg(F.count("*").alias("n"))
         main = count.groupBy("pool").agg(F.max_by("part", F.struct("n", "part")).alias("main"))
-        rest = placed.join(main, "pool").where("part != main")
-        asked = rest.select("pool", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks").cast("long") - 1)).alias("block"), "doc_id", "items", F.lit(True).alias("asked"), own_block.alias("own"))
-        against = split.select("pool", own_block, "doc_id", "items", F.lit(False).alias("asked"))
-        across = asked.where("block != own").drop("own").unionByName(against)
-        links = stored(links.unionByName(across.groupBy("pool", "block").applyInArrow(compare, "a long, b long")))
+        asked = placed.join(main, "pool").select("doc_id", (F.col("part") != F.col("main")).alias("asked"))
+        across = _meetings(owners.join(asked, "doc_id")).join(split.select("doc_id", "items"), "doc_id")
+        links = stored(links.unionByName(across.groupBy("band", "low", "high").applyInArrow(compare, "a long, b long")))
     found = classes.join(components(links), F.col("owner") == F.col("node"), "left").select("digest", F.coalesce("component", "owner").alias("component_id"))
     own = F.coalesce("component_id", "doc_id")
     return described.select("doc_id", "n_shingles", "digest").join(found, "digest", "left").select(

@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding with a transducer for frequent words.
 
 No token crosses a single space between two other characters, so texts are cut there first. The
-pieces that make up at least ``1 / FREQUENT`` of the corpus are compiled, with their token ids, into
-a minimal acyclic transducer: pieces share beginnings and endings, and adding up the numbers along a
+short pieces that make up at least ``1 / FREQUENT`` of all short ones are compiled, with their token
+ids, into a minimal acyclic transducer: pieces share beginnings and endings, and adding up the numbers along a
 piece's path gives its row in the table of ids. The driver writes it as one array file, Spark hands
 the file to every executor, and tasks map it into memory. All other pieces are cut into words by the
 tokenizer's own pattern, and the words are merged exactly, pair by pair.
@@ -40,6 +40,8 @@ WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|
 LATIN_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_²³¹¼½¾]+| ?[\d²³¹¼½¾]+| ?(?:[^\w\s]|[_\x1c-\x1f])+|[ \t-\r\x85\xa0]+(?![^ \t-\r\x85\xa0])|[ \t-\r\x85\xa0]+"
 # Pieces with this share of all pieces or more enter the transducer, so it has at most this many.
 FREQUENT = 1 << 18
+# Bytes of the longest piece that may enter it. A text without spaces is one piece, of any length.
+LONGEST = 64
 MAX_CACHED = 400_000
 # More than any token id, so that one number holds a merge's rank and its token.
 TOKENS = 1 << 20
@@ -341,8 +343,8 @@ class Encoder:
 
 
 def frequent_pieces(texts: DataFrame) -> list[str]:
-    """Pieces with a share of at least ``1 / FREQUENT`` of all pieces in the corpus."""
-    pieces = texts.select(F.explode(F.split("text", " ")).alias("piece"))
+    """Pieces of at most ``LONGEST`` bytes with a share of at least ``1 / FREQUENT`` of all such pieces."""
+    pieces = texts.select(F.explode(F.split("text", " ")).alias("piece")).where(F.octet_length("piece") <= LONGEST)
     counts = stored(pieces.groupBy("piece").count())
     total = counts.agg(F.sum("count")).first()[0] or 0
     return [r["piece"] for r in counts.where(F.col("count") * FREQUENT >= total).select("piece").collect()]

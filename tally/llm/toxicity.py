@@ -23,6 +23,11 @@ from tally.llm.common import Cache, fold, labelled_sample
 from tally.sources.tables import read_table
 
 WORD = re.compile(r"[^\W\d_]+")
+# Words with the digits and signs that stand in for letters.
+DISGUISED = re.compile(r"[@$]*[^\W_]+(?:[@$*!|+#]+[^\W_]+)*")
+# Terms with fewer letters are matched with edits only against whole words, as too many words begin like them.
+WHOLE = 6
+END = "\0"
 SHORTEST, LONGEST = 4, 12
 MAX_TERMS = 200
 # Labelled texts that the lexicon and the weights are fitted on, at most.
@@ -34,8 +39,8 @@ CONTEXT_CHARACTERS = 60
 
 
 def allowed_edits(term: str) -> int:
-    """One edit from six letters on, two from ten."""
-    return (len(term) >= 6) + (len(term) >= 10)
+    """One edit from four letters on, two from ten."""
+    return (len(term) >= 4) + (len(term) >= 10)
 
 
 class Automaton:
@@ -124,26 +129,51 @@ def context_weight(text: str, start: int, end: int) -> float:
 
 @dataclass
 class ToxicityModel:
-    """Terms with their log-odds, and the logistic weights over :meth:`features`."""
+    """Terms with their log-odds, and the logistic weights over :meth:`features`.
+
+    ``ordinary`` holds words of clean texts that only look like misspelled terms.
+    """
 
     terms: list[str]
     odds: list[float]
     edits: list[int]
     coefficients: np.ndarray = field(default_factory=lambda: np.zeros(7))
     intercept: float = 0.0
+    ordinary: frozenset[str] = frozenset()
 
     def matcher(self) -> Cache:
-        return Cache(Automaton(self.terms, self.edits).match)
+        """(term number, edits) by word, or None; two neighbouring letters that changed places are one edit."""
+        short = [n for n, t in enumerate(self.terms) if len(t) < WHOLE and self.edits[n]]
+        exact = Automaton(self.terms, [0] * len(self.terms))
+        beginnings = Automaton(self.terms, [0 if len(t) < WHOLE else k for t, k in zip(self.terms, self.edits, strict=True)])
+        whole = Automaton([self.terms[n] + END for n in short], [self.edits[n] for n in short])
+
+        def match(word: str) -> tuple[int, int] | None:
+            if word in self.ordinary:
+                return exact.match(word)
+            if found := beginnings.match(word):
+                return found
+            if found := whole.match(word + END):
+                return short[found[0]], max(1, found[1])
+            for i in range(min(len(word), LONGEST) - 1):
+                found = exact.match(word[:i] + word[i + 1] + word[i] + word[i + 2 :])
+                if found and self.edits[found[0]]:
+                    return found[0], 1
+            return None
+
+        return Cache(match)
 
     def features(self, text: str | None, matcher: Cache) -> tuple[list[float], list[tuple[int, int, str, int]]]:
         """Seven numbers that describe the hits of a text, and the hits: (start, end, term, edits)."""
         low = (text or "").lower()
         words = WORD.findall(low)
         hits = []
-        if any(map(matcher.__getitem__, set(words))):
-            for m in WORD.finditer(low):
-                if found := matcher[m[0]]:
-                    hits.append((m.start(), m.end(), *found))
+        if any(map(matcher.__getitem__, {*words, *DISGUISED.findall(low)})):
+            for m in DISGUISED.finditer(low):
+                # Where the whole is no term, its runs of letters may be.
+                for part in [m] if matcher[m[0]] else WORD.finditer(low, m.start(), m.end()):
+                    if found := matcher[part[0]]:
+                        hits.append((part.start(), part.end(), *found))
         exact, fuzzy, distinct = 0.0, 0.0, {}
         for start, end, term, edits in hits:
             value = self.odds[term] * context_weight(low, start, end)
@@ -209,33 +239,36 @@ def learn_terms(sample: DataFrame) -> tuple[list[str], list[float]]:
 
 
 def _rows(sample: DataFrame, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray, Counter]:
-    """Features and labels of the sample, and how many clean texts hold each term with edits only."""
+    """Features and labels of the sample, and how many clean texts hold each (term, misspelled form)."""
     shared = sample.sparkSession.sparkContext.broadcast(model)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = shared.value.matcher()
         for batch in batches:
             found = [shared.value.features(t, matcher) for t in batch["text"].to_pylist()]
-            near = [sorted({term for _, _, term, edits in hits if edits}) for _, hits in found]
+            near = [sorted({f"{term} {(text or '').lower()[start:end]}" for start, end, term, edits in hits if edits}) for text, (_, hits) in zip(batch["text"].to_pylist(), found, strict=True)]
             yield pa.record_batch([pa.array([x for x, _ in found], pa.list_(pa.float64())), pa.array(near, pa.list_(pa.string())), batch["label"]], ["x", "near", "label"])
 
     found = sample.select("text", "label").mapInArrow(describe, "x array<double>, near array<string>, label int").collect()
     found.sort(key=lambda r: (r["label"], r["x"]))
-    near = Counter(term for r in found if not r["label"] for term in r["near"])
+    near = Counter(tuple(pair.split(" ")) for r in found if not r["label"] for pair in r["near"])
     return np.array([r["x"] for r in found]).reshape(-1, 7), np.array([r["label"] for r in found], np.float64), near
 
 
 def fit_toxicity(sample: DataFrame) -> ToxicityModel:
     """Fit the lexicon and the weights on a bounded sample of (text, label).
 
-    Terms whose misspelled forms turn up in more than one of 500 clean texts are ordinary words
-    there, so they are matched exactly.
+    Misspelled forms that turn up in several clean texts are ordinary words, and no longer count as
+    the term. Terms whose other forms still turn up in more than one of 500 clean texts are matched
+    exactly.
     """
     terms, odds = learn_terms(sample)
     model = ToxicityModel(terms, odds, [allowed_edits(t) for t in terms])
     _, y, near = _rows(sample, model)
     clean = max(1, int((y == 0).sum()))
-    model.edits = [0 if near[t] > max(1, clean / 500) else k for t, k in zip(terms, model.edits, strict=True)]
+    model.ordinary = frozenset(word for (_, word), n in near.items() if n > 1)
+    others = Counter(term for term, word in near if word not in model.ordinary)
+    model.edits = [0 if others[t] > max(1, clean / 500) else k for t, k in zip(terms, model.edits, strict=True)]
     x, y, _ = _rows(sample, model)
     prior = (y.sum() + 0.5) / (len(y) + 1)
     model.intercept = float(np.log(prior / (1 - prior)))

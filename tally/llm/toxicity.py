@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.llm.common import Cache, fold, labelled_sample
+from tally.operators.joins import stored
 from tally.sources.tables import read_table
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -29,7 +30,6 @@ DISGUISED = re.compile(r"[@$]*[^\W_]+(?:[@$*!|+#]+[^\W_]+)*")
 WHOLE = 6
 END = "\0"
 SHORTEST, LONGEST = 4, 12
-MAX_TERMS = 200
 # Labelled texts that the lexicon and the weights are fitted on, at most.
 MAX_LABELLED = 12_000
 # Words and marks around a term that tell reported speech from abuse of a reader.
@@ -208,8 +208,9 @@ def _count_beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 def learn_terms(sample: DataFrame) -> tuple[list[str], list[float]]:
     """Word beginnings that tell toxic texts, with the log-odds of meeting one in a toxic text.
 
-    Candidates are ranked by their log-likelihood ratio. Of beginnings that contain each other,
-    only the best one stays, the longest among equals.
+    Candidates are ranked by their log-likelihood ratio, and stay when it is so high that among all
+    of them chance would reach it in one of twenty samples. So a language with few toxic texts gets
+    terms too. Of beginnings that contain each other, only the best one stays, the longest among equals.
     """
     totals = {r["label"]: r["n"] for r in sample.groupBy("label").agg(F.count("*").alias("n")).collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
@@ -221,21 +222,23 @@ def learn_terms(sample: DataFrame) -> tuple[list[str], list[float]]:
     share = toxic / (toxic + clean)
     odds = F.log(t / c) - F.lit(float(np.log(toxic / clean)))
     ratio = t * F.log(t / (share * (t + c))) + c * F.log(c / ((1 - share) * (t + c)))
+    candidates = stored(counts.groupBy("term").agg(*by_label).where("docs1 >= 3"))
+    least = float(np.log(20 * max(1, candidates.count())))
     best = (
-        counts.groupBy("term").agg(*by_label)
-        .where((F.col("docs1") >= max(3, 0.01 * toxic)) & (odds >= 1.5))
+        candidates.where(odds >= 1.5)
         .select("term", odds.alias("odds"), (ratio * F.col("docs1") / F.col("words1")).alias("ratio"))
+        .where(F.col("ratio") >= least)
         .orderBy(F.desc("ratio"), F.desc(F.length("term")), "term")
-        .limit(20 * MAX_TERMS)
         .collect()
     )
-    terms: list[str] = []
-    odds_of: list[float] = []
+    chosen: dict[str, float] = {}
+    beginnings: set[str] = set()
     for row in best:
-        if len(terms) < MAX_TERMS and not any(row["term"].startswith(x) or x.startswith(row["term"]) for x in terms):
-            terms.append(row["term"])
-            odds_of.append(row["odds"])
-    return terms, odds_of
+        own = {row["term"][:k] for k in range(SHORTEST, len(row["term"]) + 1)}
+        if row["term"] not in beginnings and chosen.keys().isdisjoint(own):
+            chosen[row["term"]] = row["odds"]
+            beginnings |= own
+    return list(chosen), list(chosen.values())
 
 
 def _rows(sample: DataFrame, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray, Counter]:

@@ -17,6 +17,7 @@ from tally.functions.parse import parse_date as parse_date_text
 from tally.operators.joins import stored
 from tally.operators.scoring import city_score
 from tally.sources import exports as ex
+from tally.sources.redelivered import duplicate_files
 from tally.sources.schema import SALES_FIELDS, SALES_NAMES
 from tally.sources.tables import fresh_dir, read_table
 from tally.sources.tsv import read_tsv, read_tsv_inferred, write_tsv
@@ -113,8 +114,16 @@ def parse_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_duplicate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export files delivered again with the same content, each with the first delivery."""
-    return ex.duplicate_files(_export_lines(spark, tables_dir))
+    """Export files delivered again under another name, each with the first delivery.
+
+    Changed notes, lines cut short, empty lines and carriage returns do not hide a file.
+    """
+    return duplicate_files(_export_lines(spark, tables_dir))
+
+
+def export_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The type that fits all values of each column of every delivered export file."""
+    return ex.column_types(_export_lines(spark, tables_dir))
 
 
 def scan_tsv_typed(spark: SparkSession, folder: str) -> DataFrame:
@@ -295,17 +304,42 @@ SELECT r_t AS text, """
     + " AS value FROM texts"
 )
 
-EXPORT_DUPLICATE_FILES_SQL = """
-WITH content AS (
-  SELECT file_name, max(arrived_at) AS arrived_at, string_agg(line, chr(10) ORDER BY line_no) AS body,
-         count(*) AS n
-  FROM export_lines GROUP BY file_name
-), groups AS (
-  SELECT body, n, arg_min(file_name, (arrived_at, file_name)) AS first_file, count(*) AS copies
-  FROM content GROUP BY body, n
+EXPORT_DUPLICATE_FILES_SQL = (
+    "WITH "
+    + _DUCK_LINES
+    + ","
+    + _DUCK_BINDINGS
+    + """,
+r AS (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS record, count(*) OVER (PARTITION BY file_name) AS n FROM raw),
+c AS (SELECT file_name, max(arrived_at) AS arrived_at, string_agg(line, chr(10) ORDER BY line_no) AS body FROM export_lines GROUP BY 1),
+m AS (
+  SELECT x.file_name, y.file_name AS other FROM r x JOIN r y ON x.n = y.n AND x.record = y.record AND x.file_name <> y.file_name
+  GROUP BY 1, 2 HAVING bool_and("""
+    + " AND ".join(f"coalesce(x.r_{n} = y.r_{n}, true)" for n in SALES_NAMES)
+    + ") AND bool_or("
+    + " AND ".join(f"x.r_{n} IS NOT NULL AND y.r_{n} IS NOT NULL" for n in SALES_NAMES)
+    + """)
+  UNION SELECT x.file_name, y.file_name FROM c x JOIN c y ON x.body = y.body AND x.file_name <> y.file_name
+  UNION SELECT file_name, file_name FROM c
+)
+SELECT m.file_name, arg_min(other, (arrived_at, other)) AS first_file
+FROM m JOIN c ON m.other = c.file_name GROUP BY 1 HAVING count(*) > 1"""
+)
+
+EXPORT_COLUMN_TYPES_SQL = (
+    "WITH "
+    + _DUCK_LINES
+    + """,
+s AS (SELECT file_name, line_no, string_split(text, chr(9)) AS f FROM lines WHERE line_no = 1 OR text <> ''),
+h AS (SELECT file_name, unnest(f) AS field, generate_subscripts(f, 1) AS position FROM s WHERE line_no = 1),
+v AS (SELECT file_name, unnest(f) AS r_t, generate_subscripts(f, 1) AS position FROM s WHERE line_no > 1),
+t AS (SELECT file_name, position, count(*) AS n, """
+    + ", ".join(f"count({_duck_parse('t', k)}) AS n_{k}" for k in ("int", "double", "date"))
+    + """ FROM v WHERE r_t <> '' GROUP BY 1, 2)
+SELECT file_name, CAST(position AS INTEGER) AS position, field, coalesce(n, 0) AS n_values,
+       CASE WHEN n IS NULL THEN NULL WHEN n_int = n THEN 'INT' WHEN n_double = n THEN 'DOUBLE' WHEN n_date = n THEN 'DATE' ELSE 'STRING' END AS inferred_type
+FROM h LEFT JOIN t USING (file_name, position)"""
 )
-SELECT c.file_name, g.first_file FROM content c JOIN groups g USING (body, n) WHERE g.copies > 1
-"""
 
 
 def export_rejected_files(spark: SparkSession, tables_dir: str) -> DataFrame:

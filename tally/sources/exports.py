@@ -22,10 +22,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.functions.parse import is_bad_value
+from tally.functions.parse import is_bad_value, parse_value
 from tally.functions.tokens import drop_final_cr
 from tally.operators.joins import BROADCAST_MAX_ROWS, join_small, stored
 from tally.sources.schema import SALES_FIELDS, SALES_NAMES, parse_columns
+from tally.sources.text import decoded_path
 
 FIELD_SEPARATOR = "\t"
 
@@ -61,6 +62,14 @@ def raw_fields(fields: Column) -> dict[str, Column]:
     return {name: F.try_element_at(fields, F.col(_pos(name))) for name in SALES_NAMES}
 
 
+def text_digest(raw: dict[str, Column]) -> Column:
+    """Hexadecimal digest of a record's 24 field texts; a field beyond the end of its line counts as empty.
+
+    The texts are joined by tabs, which no field can hold.
+    """
+    return F.md5(F.concat_ws(FIELD_SEPARATOR, *[F.coalesce(raw[n], F.lit("")) for n in SALES_NAMES]))
+
+
 def _split_records(joined: DataFrame, keep: dict[str, Column]) -> DataFrame:
     """Split each record at tabs once, as its own column, before the fields are picked out."""
     positions = [F.col(_pos(n)) for n in SALES_NAMES]
@@ -157,6 +166,27 @@ def header_check(export_lines: DataFrame) -> DataFrame:
     return checked.select("file_name", "accepted", "missing_fields", "extra_fields", "n_records")
 
 
+def column_types(export_lines: DataFrame) -> DataFrame:
+    """Type of each header field of every file: ``file_name, position, field, n_values, inferred_type``.
+
+    The type is the first of INT, DOUBLE, DATE and STRING that every non-empty text at that
+    position fits, by the same rules as loading; null if there is none. Files that loading would
+    reject are included. Each text becomes three flags inside the task that reads it, and only
+    counts per file and position are shuffled.
+    """
+    lines = lines_table(export_lines)
+    headers = table_headers(lines).select("file_name", F.posexplode(F.split("header", FIELD_SEPARATOR, -1)).alias("p", "field"))
+    texts = table_records(lines).select("file_name", F.posexplode(F.split("text", FIELD_SEPARATOR, -1)).alias("p", "t")).where("t != ''")
+    fits = [F.count_if(parse_value(F.col("t"), kind).isNotNull()).alias(kind) for kind in ("int", "double", "date")]
+    counts = texts.groupBy("file_name", "p").agg(F.count("*").alias("n"), *fits)
+    kind = F.when(F.col("n").isNull(), F.lit(None).cast("string"))
+    for name in ("int", "double", "date"):
+        kind = kind.when(F.col(name) == F.col("n"), name.upper())
+    return headers.join(counts, ["file_name", "p"], "left").select(
+        "file_name", (F.col("p") + 1).alias("position"), "field", F.coalesce("n", F.lit(0)).cast("long").alias("n_values"), kind.otherwise("STRING").alias("inferred_type")
+    )
+
+
 def rejected_files(bindings: DataFrame, key: str = "file_name") -> DataFrame:
     """Files whose header lacks a declared field, with the missing names."""
     return bindings.where(~F.col("accepted")).select(F.col(key).alias("file_name"), "missing_fields")
@@ -216,17 +246,22 @@ def folder_headers(lines: DataFrame) -> DataFrame:
     return found.select("_file", F.col("_seq").alias("_header_seq"), F.regexp_replace("text", "^\ufeff", "").alias("header"))
 
 
-def _folder_records(spark: SparkSession, path: str | list[str]) -> tuple[DataFrame, DataFrame]:
+def _folder_records(spark: SparkSession, path: str | list[str], files: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Record lines of accepted files with their field positions, and the bindings of all files.
 
     The bindings stay part of the same plan as the records, so all scans see the same split of
     files into partitions, and hence the same sequence ids, whatever the reader settings are when
     the job runs. A job over the records scans the text three times: for the sequence ids of the
-    headers, for the headers and for the records.
+    headers, for the headers and for the records. ``files`` adds its columns to the file at
+    each ``path``.
     """
     lines = folder_lines(spark, path)
     bindings = header_bindings(folder_headers(lines))
-    accepted = bindings.where("accepted").select("_file", "_header_seq", *[_pos(n) for n in SALES_NAMES])
+    more = []
+    if files is not None:
+        bindings = _join_per_file(bindings.withColumn("path", decoded_path(F.col("_file"))), files, "path")
+        more = [c for c in files.columns if c != "path"]
+    accepted = bindings.where("accepted").select("_file", "_header_seq", *more, *[_pos(n) for n in SALES_NAMES])
     joined = _join_per_file(lines, accepted, "_file")
     return joined.where((F.col("_seq") != F.col("_header_seq")) & (F.col("text") != "")), bindings
 
@@ -237,6 +272,22 @@ def ingest_folder(spark: SparkSession, path: str | list[str]) -> tuple[DataFrame
     return typed_records(records, {"source_file": F.col("_file")}), bindings.withColumnRenamed("_file", "file_name")
 
 
+def folder_feed(spark: SparkSession, path: str | list[str], files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed records of a folder of exports with ``source_file, file, digest``, and the bindings.
+
+    ``files`` names and numbers each file: ``path, source_file, file``. ``digest`` is the record's
+    :func:`text_digest` in 16 bytes.
+    """
+    records, bindings = _folder_records(spark, path, files)
+    split = _split_records(records, {"source_file": F.col("source_file"), "file": F.col("file")})
+    # The digest is made from the texts that are parsed. Made from their expressions, it would have
+    # Spark's optimiser try every combination of these expressions and their names.
+    typed = parse_columns(
+        split, raw_fields(F.col("_fields")), SALES_FIELDS, keep=["source_file", "file"], also=lambda texts: [F.unhex(text_digest(texts)).alias("digest")]
+    )
+    return typed, bindings.withColumnRenamed("source_file", "file_name")
+
+
 def folder_texts(spark: SparkSession, path: str) -> DataFrame:
     """The 24 declared fields of every record of a folder of exports, as the text delivered."""
     records, _ = _folder_records(spark, path)
@@ -244,31 +295,7 @@ def folder_texts(spark: SparkSession, path: str) -> DataFrame:
     return _split_records(records, {}).select(*[raw[n].alias(n) for n in SALES_NAMES])
 
 
-# --- files delivered twice ---------------------------------------------------------------------
-
-
-def duplicate_files(export_lines: DataFrame) -> DataFrame:
-    """Files whose content equals another file's: ``file_name, first_file``.
-
-    A file's content is its list of lines in line-number order. Each file is summarised in one
-    partial aggregate by its line count and two independent 64-bit XORs of per-line hashes of
-    (line_no, line); as line numbers are unique within a file nothing cancels, and files share
-    the 128-bit summary only when their contents are equal, barring a hash collision. The first
-    file of a group is the earliest arrival, ties broken by name.
-    """
-    h1 = F.xxhash64(F.col("line_no"), F.col("line"))
-    h2 = F.xxhash64(F.lit("second"), F.col("line"), F.col("line_no"))
-    sigs = export_lines.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.bit_xor(h1).alias("s1"),
-        F.bit_xor(h2).alias("s2"),
-        F.max("arrived_at").alias("arrived_at"),
-    )
-    groups = sigs.groupBy("n", "s1", "s2").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.min_by("file_name", F.struct("arrived_at", "file_name")).alias("first_file"),
-    ).where(F.col("copies") > 1)
-    return sigs.join(groups, ["n", "s1", "s2"]).select("file_name", "first_file")
+# --- records delivered twice -------------------------------------------------------------------
 
 
 def duplicate_records(export_lines: DataFrame) -> DataFrame:
@@ -276,7 +303,7 @@ def duplicate_records(export_lines: DataFrame) -> DataFrame:
 
     Texts are compared as delivered, so two different unreadable values never match; a field
     beyond the end of its line counts as empty. Each record is reduced to a digest of its fields
-    in declared order, joined by tabs, which no field can hold. Only digests that occur in
+    (:func:`text_digest`). Only digests that occur in
     several files are joined back, to report each later record with the first one - earliest
     arrival, then file name, then line - as ``source_file, source_line, first_file, first_line``.
     Records repeated inside the file that delivered them first are not re-deliveries.
@@ -286,8 +313,7 @@ def duplicate_records(export_lines: DataFrame) -> DataFrame:
     positions = bindings.where("accepted").select("file_name", *[_pos(n) for n in SALES_NAMES])
     keep = {"source_file": F.col("file_name"), "source_line": F.col("line_no")}
     split = _split_records(join_small(table_records(lines), positions, "file_name", store=False), keep)
-    raw = raw_fields(F.col("_fields"))
-    digest = F.md5(F.concat_ws(FIELD_SEPARATOR, *[F.coalesce(raw[n], F.lit("")) for n in SALES_NAMES]))
+    digest = text_digest(raw_fields(F.col("_fields")))
     arrivals = export_lines.groupBy(F.col("file_name").alias("source_file")).agg(F.max("arrived_at").alias("arrived_at"))
     rows = join_small(split.select("source_file", "source_line", digest.alias("digest")), arrivals, "source_file")
     firsts = (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,9 +70,12 @@ def parse_columns(
     fields: list[tuple[str, str]] = SALES_FIELDS,
     keep: list[str] = (),
     strict: bool = False,
+    also: Callable[[dict[str, Column]], list[Column]] = lambda texts: [],
 ) -> DataFrame:
     """``fields`` parsed from their ``texts``, followed by the ``keep`` columns of ``df``.
 
+    ``also`` gets the texts and gives further columns made from them.
+
     The texts are projected as columns of their own before they are parsed. Each parser
     reads its text two or three times, so Spark keeps that projection apart instead of
     repeating the text expression inside every parser; the generated parsing code stays
@@ -80,7 +85,7 @@ def parse_columns(
     names = [n for n, _ in fields]
     staged = df.select(*keep, *[texts[n].alias(f"_text_{n}") for n in names])
     parsed = [_parse_text(F.col(f"_text_{n}"), n, k, strict).alias(n) for n, k in fields]
-    return staged.select(*parsed, *keep)
+    return staged.select(*parsed, *keep, *also({n: F.col(f"_text_{n}") for n in names}))
 
 
 def _parse_text(text: Column, name: str, kind: str, strict: bool) -> Column:

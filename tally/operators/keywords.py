@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tally.functions.tokens import split_lines, split_tokens
-from tally.operators.joins import BROADCAST_MAX_ROWS
+from tally.operators.joins import BROADCAST_MAX_ROWS, join_small, stored
 from tally.sources.schema import bind_schema
 
 DEFAULT_KEYWORDS = ("Humpty", "Dumpty")
@@ -226,12 +226,42 @@ def keyword_count_lists(
     counted first - a skew-proof partial aggregate - and the counts are joined to the keywords,
     both sides then being one row per word.
     """
-    entries = keyword_lists.where(F.col("keyword").isNotNull()).select("list_id", F.col("keyword").alias("word")).distinct()
+    entries = list_entries(keyword_lists)
+    counts, small = listed_word_counts(lines, entries, column, broadcast_max_rows=broadcast_max_rows)
+    return entries.join(F.broadcast(counts) if small else counts, "word").select("list_id", "word", "count")
+
+
+def list_entries(keyword_lists: DataFrame) -> DataFrame:
+    """``list_id, word``: each non-null keyword of every list once."""
+    return keyword_lists.where(F.col("keyword").isNotNull()).select("list_id", F.col("keyword").alias("word")).distinct()
+
+
+def listed_word_counts(
+    lines: DataFrame, entries: DataFrame, column: str = "value", keep: Sequence[str] = (), broadcast_max_rows: int = 100_000
+) -> tuple[DataFrame, bool]:
+    """``*keep, word, count`` for the words of ``entries``, and whether these words are few."""
     words = entries.select("word").distinct()
     small = words.limit(broadcast_max_rows + 1).count() <= broadcast_max_rows
     if small:
-        matched = tokens(lines, column).join(F.broadcast(words), "word", "left_semi")
-        counts = matched.groupBy("word").count()
-        return entries.join(F.broadcast(counts), "word").select("list_id", "word", "count")
-    counts = word_count(lines, column).join(words, "word", "left_semi")
-    return entries.join(counts, "word").select("list_id", "word", "count")
+        matched = tokens(lines, column, keep).join(F.broadcast(words), "word", "left_semi")
+        return matched.groupBy(*keep, "word").count(), True
+    return word_count(lines, column, keep).join(words, "word", "left_semi"), False
+
+
+def file_relevance(lines: DataFrame, keyword_lists: DataFrame) -> DataFrame:
+    """How much each file is about each list's keywords: ``list_id, file_name, n_hits, n_keywords, score``.
+
+    A keyword adds its share of the file's tokens, weighted by ln(1 + files / files that hold it),
+    so words found everywhere count little. Only files with a hit are listed.
+    """
+    entries = list_entries(keyword_lists)
+    found, _ = listed_word_counts(lines, entries, keep=["file_name"])
+    counts = stored(found)
+    sizes = stored(lines.groupBy("file_name").agg(F.sum(F.size(split_tokens(F.col("value")))).alias("tokens")))
+    rarity = counts.groupBy("word").agg(F.count("*").alias("files"))
+    weighted = rarity.select("word", F.log(1 + sizes.select(F.count("*")).scalar() / F.col("files")).alias("weight"))
+    placed = join_small(join_small(counts, sizes, "file_name", store=False), weighted, "word")
+    share = F.col("count") / F.col("tokens") * F.col("weight")
+    return join_small(placed, entries, "word").groupBy("list_id", "file_name").agg(
+        F.sum("count").alias("n_hits"), F.count("*").alias("n_keywords"), F.sum(share).alias("score")
+    )

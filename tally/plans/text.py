@@ -130,6 +130,23 @@ GROUP BY 1, 2
 """
 
 
+def file_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text files by relevance for every stored keyword list (see :func:`tally.operators.keywords.file_relevance`)."""
+    return kw.file_relevance(_lines(spark, tables_dir), read_table(spark, tables_dir, "keyword_lists"))
+
+
+FILE_SEARCH_SQL = f"""
+WITH e AS (SELECT DISTINCT list_id, keyword AS word FROM keyword_lists WHERE keyword IS NOT NULL),
+     t AS ({TOKENS_SQL}),
+     s AS (SELECT file_name, count(*) AS tokens FROM t GROUP BY 1),
+     k AS (SELECT file_name, word, count(*) AS k FROM t WHERE word IN (SELECT word FROM e) GROUP BY 1, 2),
+     d AS (SELECT word, count(*) AS d FROM k GROUP BY 1)
+SELECT list_id, file_name, CAST(sum(k) AS BIGINT) AS n_hits, count(*) AS n_keywords,
+       sum(k / tokens * ln(1 + (SELECT count(DISTINCT file_name) FROM text_lines) / d)) AS score
+FROM k JOIN s USING (file_name) JOIN d USING (word) JOIN e USING (word) GROUP BY 1, 2
+"""
+
+
 def keyword_line_hits(spark: SparkSession, tables_dir: str, keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:
     """Lines holding at least one keyword, with their number of keyword tokens. No shuffle."""
     lines = _lines(spark, tables_dir)

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from tally.plans import exports, sales, sinks, text
+from tally.plans import cleaning, exports, orders, sales, sinks, text
 
 from helpers import as_multiset, rows_of
 
@@ -37,6 +37,12 @@ CASES = [
     (sales.customer_quantity_totals, sales.CUSTOMER_QUANTITY_TOTALS_SQL),
     (sales.market_score, sales.MARKET_SCORE_SQL),
     (sales.city_score_by_month, sales.CITY_SCORE_BY_MONTH_SQL),
+    (orders.products_bought_together, orders.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (orders.customer_retention, orders.CUSTOMER_RETENTION_SQL),
+    (orders.monthly_sales_report, orders.MONTHLY_SALES_REPORT_SQL),
+    (cleaning.sales_cleanup, cleaning.SALES_CLEANUP_SQL),
+    (text.file_search, text.FILE_SEARCH_SQL),
+    (exports.export_column_types, exports.EXPORT_COLUMN_TYPES_SQL),
     (text.keyword_count, text.KEYWORD_COUNT_SQL),
     (text.keyword_count_sql_parameterised, text.KEYWORD_COUNT_SQL),
     (text.word_count_examples, text.WORD_COUNT_EXAMPLES_SQL),

@@ -8,11 +8,16 @@ most texts two or three are enough. Two sketches agree in a bin with the probabi
 Jaccard similarity.
 
 Texts that agree in a whole band of bins are candidates. Candidates are gathered into groups,
-groups into blocks of bounded size, and the full sets are compared inside the blocks. In groups of
-several blocks, the texts that are not yet linked to the group's main part are also compared with
-all texts that share a band with them. Those are dealt into blocks too, and two blocks meet at a
-time. So no pair of candidates is left out, no list of pairs is ever made, and no comparison holds
-more than two blocks.
+groups into blocks of a bounded number of texts and shingles, and the full sets are compared inside
+the blocks. A few texts of the group, its anchors, are in each of its blocks, so that near copies of
+different blocks are linked through them.
+
+Texts that are still not linked to the main part of their group can only have links to texts that
+share one of their rare shingles: if the shingles are put into any fixed order, two sets of similarity
+0.8 have one in common among the first fifth of each. Shingles that no anchor has come first. Texts
+with such a shingle in common form smaller groups, in which those outside the main part are compared
+with all others, two blocks at a time. So no pair of candidates is left out and no list of pairs is
+ever made.
 """
 
 from __future__ import annotations
@@ -32,7 +37,9 @@ from tally.sources.tables import read_table
 # 36 bands of 5 bins miss a pair of similarity 0.8 with a probability below one in a million.
 BANDS, ROWS = 36, 5
 BINS = BANDS * ROWS
-BLOCK = 2000
+# A block has about this many texts or shingles at most.
+BLOCK, BLOCK_SHINGLES = 2000, 2_000_000
+ANCHORS = 16
 MULTIPLY = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -156,27 +163,76 @@ def _sets(words: int):
         for batch in batches:
             sets = [shingles(t, words, cache).tobytes() for t in batch["text"].to_pylist()]
             right = pa.array([xxhash.xxh3_128_digest(s) == d for s, d in zip(sets, batch["digest"].to_pylist(), strict=True)])
-            out = pa.record_batch([batch["doc_id"], batch["pool"], batch["blocks"], pa.array(sets, pa.binary())], ["doc_id", "pool", "blocks", "items"])
+            kept = ["doc_id", "pool", "blocks", "anchor", "n_shingles"]
+            out = pa.record_batch([*(batch[name] for name in kept), pa.array(sets, pa.binary())], [*kept, "items"])
             yield out.filter(right)
 
     return run
 
 
+def _rare_first(percent: int):
+    """Of each text at home in the block, as many shingles as near copies must share one of, the rarest first."""
+
+    def run(table: pa.Table) -> pa.Table:
+        sets = [np.frombuffer(s, np.uint64) for s in table["items"].to_pylist()]
+        anchors = [s for s, anchor in zip(sets, table["anchor"].to_pylist(), strict=True) if anchor]
+        common, count = np.unique(np.concatenate([*anchors, np.empty(0, np.uint64)]), return_counts=True)
+        keys = []
+        for items in sets:
+            at = np.searchsorted(common, items)
+            at[at == len(common)] = 0
+            often = np.where(common[at] == items, count[at], 0) if len(common) else np.zeros(len(items), np.int64)
+            keys.append(items[np.lexsort((items, often))[: len(items) - -(-percent * len(items) // 100) + 1]].view(np.int64))
+        out = pa.table({"doc_id": table["doc_id"], "pool": table["pool"], "keys": pa.array(keys, pa.list_(pa.int64()))})
+        return out.filter(table["home"])
+
+    return run
+
+
+def _blocks(rows: Column) -> Column:
+    """How many blocks are needed for the texts among ``rows``."""
+    shingles_held = F.coalesce(F.sum(F.when(rows, F.col("n_shingles"))), F.lit(0))
+    return F.ceil(F.greatest(F.count_if(rows) / BLOCK, shingles_held / BLOCK_SHINGLES)).cast("int")
+
+
 def _meetings(members: DataFrame) -> DataFrame:
-    """Which texts meet: (band, low, high, doc_id, asked), from (doc_id, band, asked).
+    """Which texts meet: (group, low, high, doc_id, asked), from (doc_id, group, asked, n_shingles).
 
-    The asked texts of a band and its others are dealt into blocks. Each block of asked texts meets
-    every other block, and only bands with asked texts have meetings.
+    The asked texts of a group and its others are dealt into blocks. Each block of asked texts meets
+    every other block once.
     """
-    def blocks(rows: Column) -> Column:
-        return F.ceil(F.count_if(rows) / BLOCK).cast("int")
-
-    sizes = members.groupBy("band").agg(blocks(F.col("asked")).alias("askers"), blocks(~F.col("asked")).alias("others"), F.count("*").alias("n"))
+    sizes = members.groupBy("group").agg(_blocks(F.col("asked")).alias("askers"), _blocks(~F.col("asked")).alias("others"))
     hashed, every = F.xxhash64("doc_id"), F.col("askers") + F.col("others")
     own = F.when(F.col("asked"), F.pmod(hashed, "askers")).otherwise(F.col("askers") + F.pmod(hashed, F.greatest("others", F.lit(1))))
     partners = F.sequence(F.lit(0), F.when(F.col("asked"), every).otherwise(F.col("askers")) - 1)
-    dealt = members.join(sizes.where("askers > 0 and n > 1"), "band").select("band", "doc_id", "asked", own.alias("own"), every.alias("every"), F.explode(partners).alias("partner"))
-    return dealt.where("partner != own or every = 1").select("band", F.least("own", "partner").alias("low"), F.greatest("own", "partner").alias("high"), "doc_id", "asked")
+    dealt = members.join(sizes.where("askers > 0"), "group").select("group", "doc_id", "asked", own.alias("own"), every.alias("every"), F.explode(partners).alias("partner"))
+    return dealt.where("partner != own or every = 1").select("group", F.least("own", "partner").alias("low"), F.greatest("own", "partner").alias("high"), "doc_id", "asked")
+
+
+def _outside_links(sets: DataFrame, links: DataFrame, percent: int) -> DataFrame | None:
+    """Links of the texts that ``links`` leave outside the main part of a group of several blocks."""
+    split = sets.where("blocks > 1")
+    parts = components(links)
+    placed = split.join(parts, split.doc_id == parts.node, "left").select("doc_id", "pool", "n_shingles", F.coalesce("component", "doc_id").alias("part")).distinct()
+    main = placed.groupBy("pool", "part").agg(F.count("*").alias("n")).groupBy("pool").agg(F.max_by("part", F.struct("n", "part")).alias("main"))
+    known = stored(placed.join(main, "pool").select("doc_id", "pool", "n_shingles", (F.col("part") != F.col("main")).alias("asked")))
+    outside = known.where("asked")
+    if outside.isEmpty():
+        return None
+    rare = _in_blocks(split.join(outside.select("pool").distinct(), "pool")).groupBy("pool", "block").applyInArrow(_rare_first(percent), "doc_id long, pool long, keys array<long>")
+    keyed = stored(rare.join(known.select("doc_id", "asked"), "doc_id")).select("pool", "doc_id", "asked", F.explode("keys").alias("key"))
+    shared = keyed.groupBy("pool", "key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"), F.max("asked").alias("wanted")).where("n > 1 AND wanted")
+    groups = components(keyed.join(shared, ["pool", "key"]).select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
+    members = groups.select(F.col("node").alias("doc_id"), F.col("component").alias("group")).join(known, "doc_id")
+    met = _meetings(members).join(split.select("doc_id", "items"), "doc_id")
+    return met.groupBy("group", "low", "high").applyInArrow(_compare(percent), "a long, b long")
+
+
+def _in_blocks(sets: DataFrame) -> DataFrame:
+    """Each text in its own block, where it is at home, and the anchors in all blocks of their group."""
+    own = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
+    blocks = F.when(F.col("anchor"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own))
+    return sets.select("pool", "doc_id", "items", "anchor", own.alias("own"), F.explode(blocks).alias("block")).withColumn("home", F.col("own") == F.col("block"))
 
 
 def find_near_copies(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -191,28 +247,23 @@ def find_near_copies(documents: DataFrame, words: int = 5, percent: int = 80) ->
     source = documents.select(F.col("doc_id").cast("long"), "text")
     described = stored(source.mapInArrow(_describe(words), "doc_id long, n_shingles long, digest binary, bands array<long>"))
     # Texts with equal sets form a class, and only its smallest id takes part in the search.
-    classes = stored(described.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("owner")).where("owner is not null"))
-    owners = described.join(classes, (described.digest == classes.digest) & (described.doc_id == classes.owner)).select("doc_id", F.explode("bands").alias("band")).distinct()
+    classes = stored(
+        described.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("owner"), F.max("n_shingles").alias("n_shingles")).where("owner is not null")
+    )
+    owners = described.join(classes.select("digest", "owner"), "digest").where("doc_id = owner").select("doc_id", F.explode("bands").alias("band")).distinct()
     shared = owners.groupBy("band").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     pools = stored(components(owners.join(shared, "band").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))))
-    sizes = pools.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = pools.join(sizes, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("pool"), "blocks")
-    wanted = members.join(classes.withColumnRenamed("owner", "doc_id"), "doc_id")
-    sets = stored(source.join(wanted, "doc_id").select("doc_id", "text", "digest", "pool", "blocks").mapInArrow(_sets(words), "doc_id long, pool long, blocks int, items binary"))
-
-    own_block = F.pmod(F.xxhash64("doc_id"), "blocks").alias("block")
-    compare = _compare(percent)
-    inside = sets.select("pool", own_block, "doc_id", "items", F.lit(True).alias("asked"))
-    links = stored(inside.groupBy("pool", "block").applyInArrow(compare, "a long, b long"))
-    split = sets.where("blocks > 1")
-    if not split.isEmpty():
-        parts = components(links)
-        placed = split.join(parts, split.doc_id == parts.node, "left").select("doc_id", "pool", F.coalesce("component", "doc_id").alias("part")).distinct()
-        count = placed.groupBy("pool", "part").agg(F.count("*").alias("n"))
-        main = count.groupBy("pool").agg(F.max_by("part", F.struct("n", "part")).alias("main"))
-        asked = placed.join(main, "pool").select("doc_id", (F.col("part") != F.col("main")).alias("asked"))
-        across = _meetings(owners.join(asked, "doc_id")).join(split.select("doc_id", "items"), "doc_id")
-        links = stored(links.unionByName(across.groupBy("band", "low", "high").applyInArrow(compare, "a long, b long")))
+    candidates = classes.join(pools, F.col("owner") == F.col("node")).select("digest", F.col("owner").alias("doc_id"), F.col("component").alias("pool"), "n_shingles")
+    sizes = candidates.groupBy("pool").agg(_blocks(F.lit(True)).alias("blocks"), F.count("*").alias("texts"))
+    anchor = F.pmod(F.xxhash64("doc_id", F.lit("anchor")), F.greatest(F.floor(F.col("texts") / ANCHORS), F.lit(1))) == 0
+    wanted = candidates.join(sizes, "pool").select("doc_id", "digest", "pool", "blocks", "n_shingles", anchor.alias("anchor"))
+    sets = source.join(wanted, "doc_id").mapInArrow(_sets(words), "doc_id long, pool long, blocks int, anchor boolean, n_shingles long, items binary")
+    sets = stored(sets)
+
+    inside = _in_blocks(sets).select("pool", "block", "doc_id", "items", F.lit(True).alias("asked"))
+    links = stored(inside.groupBy("pool", "block").applyInArrow(_compare(percent), "a long, b long"))
+    if not sets.where("blocks > 1").isEmpty() and (more := _outside_links(sets, links, percent)) is not None:
+        links = stored(links.unionByName(more))
     found = classes.join(components(links), F.col("owner") == F.col("node"), "left").select("digest", F.coalesce("component", "owner").alias("component_id"))
     own = F.coalesce("component_id", "doc_id")
     return described.select("doc_id", "n_shingles", "digest").join(found, "digest", "left").select(

@@ -9,6 +9,8 @@ and no allow-listed pattern matches it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,16 +20,27 @@ ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 KEY_CHARACTERS = "A-Za-z0-9+/_=-"
-# A whole run of key characters that has a digit.
-CANDIDATE = rf"(?<![{KEY_CHARACTERS}])(?=[A-Za-z+/_=-]*+[0-9])[{KEY_CHARACTERS}]{{20,}}+"
+# A whole run of key characters.
+CANDIDATE = rf"(?<![{KEY_CHARACTERS}])[{KEY_CHARACTERS}]{{20,}}+"
 WINDOW = 20
-# Character classes, the first that covers a candidate counts, and the entropy in bits that random text exceeds.
-CLASSES = {"[0-9]+": None, "[0-9a-fA-F]+": 3.0, "[0-9A-Z]+": 3.5, "[0-9a-z]+": 3.5, ".+": 3.7}
+# Patterns for character classes and the entropy in bits that random text exceeds; the first one found in a candidate counts.
+WITH_DIGITS = {"^[0-9]+$": None, "^[0-9a-fA-F]+$": 3.0, "^[0-9A-Z]+$": 3.5, "^[0-9a-z]+$": 3.5, ".": 3.7}
+# Long words and paths reach 4.0 bits. Random letters often change case, or lack vowels, as words do not.
+WITHOUT_DIGITS = {"[A-Z][a-z][A-Z].*[A-Z][a-z][A-Z]": 3.6, "(?i)[b-df-hj-np-tv-xz]{8}": 3.5, ".": 4.05}
 # Unique identifiers, and strings that say they are no secrets.
 ALLOWED = r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|example|sample|dummy|placeholder|changeme|x{6}"
 KINDS = ("assign", "access", "hex", "entropy")
 
 
+# Matches that are put together in one step; lists of them are joined afterwards.
+STEP = 256
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def spans(text: Column, pattern: str, kind: str, keep=lambda found, at: F.lit(True), group: int = 0) -> Column:
     """Matches of ``pattern`` as an array of (start, rank, kind, end), in code points, end exclusive.
 
@@ -40,48 +53,69 @@ def spans(text: Column, pattern: str, kind: str, keep=lambda found, at: F.lit(Tr
         F.regexp_extract_all(text, pattern_column, F.lit(0)).alias("found"),
         F.regexp_extract_all(text, pattern_column, F.lit(group)).alias("part"),
     )
-    kinds = "array<struct<start: int, rank: int, kind: string, end: int>>"
+    empty = F.array().cast("array<struct<start: int, rank: int, kind: string, end: int>>")
+
+    def length(pair: Column) -> Column:
+        return pair["gap"] + F.coalesce(F.length(pair["found"]), F.lit(0))
 
     def add(state: Column, pair: Column) -> Column:
-        start = state["at"] + pair["gap"]
-        end = start + F.coalesce(F.length(pair["found"]), F.lit(0))
+        start, end = state["at"] + pair["gap"], state["at"] + length(pair)
         span = F.array(F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), F.lit(kind).alias("kind"), end.alias("end")))
         wanted = pair["found"].isNotNull() & keep(pair["found"], pair["part"])
         return F.struct(end.alias("at"), F.when(wanted, F.concat(state["out"], span)).otherwise(state["out"]).alias("out"))
 
-    empty = F.array().cast(kinds)
-    found = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("out")), add, lambda s: s["out"])
-    return F.when(text.rlike(pattern), found).otherwise(empty)
+    def placed(steps: Column) -> Column:
+        sizes = F.transform(steps, lambda step: F.aggregate(step, F.lit(0), lambda at, pair: at + length(pair)))
+        starts = F.aggregate(sizes, F.array(F.lit(0)), lambda all, size: F.concat(all, F.array(F.element_at(all, -1) + size)))
+
+        def one(step: Column, start: Column) -> Column:
+            return F.aggregate(step, F.struct(start.alias("at"), empty.alias("out")), add, lambda s: s["out"])
 
+        return bound(starts, lambda at: F.flatten(F.transform(steps, lambda step, i: one(step, at[i]))))
 
-def highest_entropy(run: Column) -> Column:
-    """The highest Shannon entropy, in bits, of any ``WINDOW`` neighbouring characters of ``run``."""
+    steps = bound(pairs, lambda all: F.transform(F.sequence(F.lit(1), F.size(all), F.lit(STEP)), lambda first: F.slice(all, first, STEP)))
+    return F.when(text.rlike(pattern), bound(steps, placed)).otherwise(empty)
+
+
+def highest_entropy(run: Column, enough: Column) -> Column:
+    """The highest Shannon entropy, in bits, of any ``WINDOW`` neighbouring characters of ``run``.
+
+    The window stops at the first place that reaches ``enough``.
+    """
 
     def part(count: Column) -> Column:
         return F.when(count > 0, count * F.log2(count)).otherwise(0.0)
 
     def count(character: Column, within: Column) -> Column:
-        return F.length(within) - F.length(F.replace(within, character, F.lit("")))
+        return F.size(F.filter(within, lambda c: c == character))
 
-    def slide(state: Column, i: Column) -> Column:
-        first = F.greatest(i - WINDOW + 1, F.lit(1))
-        stay = F.substring(run, first, i - first)
-        gone = F.when(i > WINDOW, F.substring(run, i - WINDOW, F.lit(1))).otherwise("")
-        left, new = count(gone, stay), count(F.substring(run, i, F.lit(1)), stay)
-        total = state["sum"] - F.when(i > WINDOW, part(left + 1) - part(left)).otherwise(0.0) + part(new + 1) - part(new)
-        bits = F.when(i >= WINDOW, F.log2(F.lit(float(WINDOW))) - total / WINDOW).otherwise(0.0)
-        return F.struct(total.alias("sum"), F.greatest(state["best"], bits).alias("best"))
+    def over(characters: Column) -> Column:
+        def slide(state: Column, i: Column) -> Column:
+            first = F.greatest(i - WINDOW + 1, F.lit(1))
+            stay = F.slice(characters, first, i - first)
+            left, new = count(F.get(characters, i - WINDOW - 1), stay), count(F.get(characters, i - 1), stay)
+            total = state["sum"] - F.when(i > WINDOW, part(left + 1) - part(left)).otherwise(0.0) + part(new + 1) - part(new)
+            bits = F.when(i >= WINDOW, F.log2(F.lit(float(WINDOW))) - total / WINDOW).otherwise(0.0)
+            moved = F.struct(total.alias("sum"), F.greatest(state["best"], bits).alias("best"))
+            return F.when(state["best"] >= enough, state).otherwise(moved)
 
-    start = F.struct(F.lit(0.0).alias("sum"), F.lit(0.0).alias("best"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(run)), start, slide, lambda s: s["best"])
+        start = F.struct(F.lit(0.0).alias("sum"), F.lit(0.0).alias("best"))
+        return F.aggregate(F.sequence(F.lit(1), F.size(characters)), start, slide, lambda s: s["best"])
+
+    return bound(F.split(run, ""), over)
 
 
 def looks_random(run: Column) -> Column:
     """Whether the run exceeds the entropy limit of its character class and is not allow-listed."""
-    limit = F.lit(None).cast("double")
-    for characters, bits in reversed(CLASSES.items()):
-        limit = F.when(run.rlike(f"^{characters}$"), F.lit(bits).cast("double")).otherwise(limit)
-    return F.coalesce(~run.rlike(ALLOWED) & limit.isNotNull() & (highest_entropy(run) >= limit), F.lit(False))
+
+    def limit(classes: dict[str, float | None]) -> Column:
+        out = F.lit(None).cast("double")
+        for pattern, bits in reversed(classes.items()):
+            out = F.when(run.rlike(pattern), F.lit(bits).cast("double")).otherwise(out)
+        return out
+
+    least = F.when(run.rlike("[0-9]"), limit(WITH_DIGITS)).otherwise(limit(WITHOUT_DIGITS))
+    return F.coalesce(~run.rlike(ALLOWED) & least.isNotNull() & bound(least, lambda bits: highest_entropy(run, bits) >= bits), F.lit(False))
 
 
 def find_secrets(documents: DataFrame) -> DataFrame:

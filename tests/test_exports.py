@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from tally.sources import exports as ex
+from tally.sources.redelivered import duplicate_files
 from tally.sources.schema import SALES_NAMES
 
 HEADER = "\t".join(SALES_NAMES)
@@ -181,7 +182,7 @@ def test_duplicate_files_by_content(spark):
         ("w.tsv", 1, "h", ARRIVED), ("w.tsv", 2, "r1", ARRIVED),
     ]
     df = spark.createDataFrame(rows, "file_name string, line_no long, line string, arrived_at timestamp")
-    got = {(r.file_name, r.first_file) for r in ex.duplicate_files(df).collect()}
+    got = {(r.file_name, r.first_file) for r in duplicate_files(df).collect()}
     assert got == {("x.tsv", "w.tsv"), ("x-resent.tsv", "w.tsv"), ("w.tsv", "w.tsv")}
 
 

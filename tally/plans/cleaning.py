@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import unicodedata
 
 import pandas as pd
@@ -68,3 +69,68 @@ SALES_CLEANUP_SQL = (
     + ") FROM store_orders s "
     + " ".join(f"LEFT JOIN {c}_b ON s.{c} = {c}_b.v" for c in PLACES)
 )
+
+
+# Columns that belong together, by the id that tells them.
+KNOWN_BY = (
+    ("customer_id", ("customer_name", "segment")),
+    ("customer_id", ("city", "state", "country", "region", "market")),
+    ("product_id", ("category", "sub_category", "product_name")),
+)
+
+
+def fill_from_same(rows: DataFrame, key: str, columns: tuple[str, ...]) -> DataFrame:
+    """``rows`` with nulls in ``columns`` filled from complete rows with the same ``key``.
+
+    Of the complete rows that agree with the values a row has, the most frequent combination fills
+    it; ties go to the first by code point. A row without such rows, or with a null key, stays as it is.
+
+    Every complete combination is listed once per set of missing columns, with nulls in these. So a
+    row finds its match by equality, and combinations are never compared with each other.
+    """
+    lacking = F.greatest(*[F.col(c).isNull() for c in columns])
+    asked = stored(rows.where(F.col(key).isNotNull() & lacking).select(key, *columns).distinct())
+    known = rows.where(F.col(key).isNotNull() & ~lacking).select(key, *columns)
+    counts = join_small(known, asked.select(key).distinct(), key, "left_semi", store=False).groupBy(key, *columns).count()
+    kept = [k for k in itertools.product([True, False], repeat=len(columns)) if not all(k)]
+    blanked = [F.struct(*[(F.col(c) if keep else F.lit(None).cast("string")).alias(f"_{c}") for c, keep in zip(columns, k, strict=True)]) for k in kept]
+    full = F.struct((-F.col("count")).alias("rank"), *columns).alias("_full")
+    listed = counts.select(F.col(key).alias("_key"), full, F.inline(F.array(*blanked)))
+    match = F.col(key) == F.col("_key")
+    for c in columns:
+        match &= F.col(c).eqNullSafe(F.col(f"_{c}"))
+    found = asked.join(listed, match).groupBy("_key", *[f"_{c}" for c in columns]).agg(F.min("_full").alias("_full"))
+    filled = {c: F.coalesce(c, f"_full.{c}") for c in columns}
+    return join_small(rows, found, match, "left").withColumns(filled).select(rows.columns)
+
+
+def sales_fill_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sales records with missing customer, place and product fields filled from records of the same customer or product."""
+    rows = read_table(spark, tables_dir, "store_orders")
+    for key, columns in KNOWN_BY:
+        rows = fill_from_same(rows, key, columns)
+    return rows
+
+
+def _fill_sql(name: str, key: str, columns: tuple[str, ...]) -> str:
+    listed, some = ", ".join(columns), " OR ".join(f"{c} IS NULL" for c in columns)
+    agree = " AND ".join(f"(p.{c} IS NULL OR p.{c} = k.{c})" for c in columns)
+    return f"""
+{name}_p AS (SELECT DISTINCT {key}, {listed} FROM store_orders WHERE {some}),
+{name}_k AS (SELECT {key}, {listed}, count(*) AS n FROM store_orders WHERE NOT ({some}) GROUP BY ALL),
+{name} AS (SELECT p.{key} AS k, {", ".join(f"p.{c} AS p_{c}, k.{c} AS f_{c}" for c in columns)}
+  FROM {name}_p p JOIN {name}_k k ON p.{key} = k.{key} AND {agree}
+  QUALIFY row_number() OVER (PARTITION BY p.{key}, {", ".join(f"p.{c}" for c in columns)} ORDER BY n DESC, {", ".join(f"k.{c}" for c in columns)}) = 1)"""
+
+
+SALES_FILL_MISSING_SQL = (
+    "WITH "
+    + ",".join(_fill_sql(f"g{i}", *group) for i, group in enumerate(KNOWN_BY))
+    + "\nSELECT s.* REPLACE ("
+    + ", ".join(f"coalesce(s.{c}, g{i}.f_{c}) AS {c}" for i, (_, columns) in enumerate(KNOWN_BY) for c in columns)
+    + ") FROM store_orders s"
+    + "".join(
+        f" LEFT JOIN g{i} ON s.{key} = g{i}.k" + "".join(f" AND s.{c} IS NOT DISTINCT FROM g{i}.p_{c}" for c in columns)
+        for i, (key, columns) in enumerate(KNOWN_BY)
+    )
+)

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tally.operators.joins import join_small, stored
 from tally.operators.pairs import pair_counts
+from tally.operators.ranks import cut_points, part_number
+from tally.sources.schema import SALES_NAMES
 from tally.sources.tables import read_table
 
 
@@ -80,3 +83,93 @@ WITH t AS (
 SELECT t.*, b.sales AS sales_year_before, t.sales / nullif(b.sales, 0) AS sales_ratio
 FROM t LEFT JOIN t b ON t.market IS NOT DISTINCT FROM b.market AND t.month = b.month + INTERVAL 1 YEAR
 """
+
+
+def customer_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer rated from 1 to 5 by how recently, how often and for how much they bought.
+
+    A rating is 1 plus the whole fifths of all customers that have a smaller value, so 5 is best and
+    equal values get equal ratings. Returns and repeated records count.
+    """
+    bought = _sales(spark, tables_dir).groupBy("customer_id").agg(
+        F.max("order_date").alias("last_order_date"),
+        F.count_distinct("order_id").alias("n_orders"),
+        F.round(F.coalesce(F.sum("sales"), F.lit(0.0)), 3).alias("sales"),
+    )
+    customers = stored(bought)
+    rated = {"recency_score": "last_order_date", "frequency_score": "n_orders", "sales_score": "sales"}
+    return customers.select("*", *[part_number(F.col(c), cut_points(customers, c, 5)).alias(score) for score, c in rated.items()])
+
+
+CUSTOMER_RFM_SCORES_SQL = """
+WITH c AS (SELECT customer_id, max(order_date) AS last_order_date, count(DISTINCT order_id) AS n_orders,
+                  round(coalesce(sum(sales), 0), 3) AS sales
+           FROM store_orders GROUP BY 1)
+SELECT *, 1 + 5 * (rank() OVER (ORDER BY last_order_date) - 1) // count(*) OVER () AS recency_score,
+       1 + 5 * (rank() OVER (ORDER BY n_orders) - 1) // count(*) OVER () AS frequency_score,
+       1 + 5 * (rank() OVER (ORDER BY sales) - 1) // count(*) OVER () AS sales_score
+FROM c
+"""
+
+
+def returns_to_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each returned order line with the latest earlier purchase of the same product by the same customer.
+
+    Purchases of one day count as one, that of the first order id. So however many records a customer
+    has, a product's history is at most one row per day, and only products that were returned have one.
+    """
+    same = ["customer_id", "product_id"]
+    sales = _sales(spark, tables_dir)
+    returned = sales.where("quantity < 0").select("row_id", "order_id", "order_date", *same, "quantity")
+    asked = stored(returned.where("product_id IS NOT NULL").select(*same, "order_date").distinct())
+    bought = sales.where("quantity > 0 AND product_id IS NOT NULL").select(*same, "order_date", "order_id")
+    bought = join_small(bought, asked.select(*same).distinct(), same, "left_semi", store=False)
+    days = bought.unionByName(asked, allowMissingColumns=True).groupBy(*same, "order_date").agg(F.min("order_id").alias("bought_in"))
+    purchase = F.when(F.col("bought_in").isNotNull(), F.struct("bought_in", F.col("order_date").alias("bought_on")))
+    latest = days.select(*same, "order_date", F.last(purchase, ignorenulls=True).over(Window.partitionBy(*same).orderBy("order_date")).alias("purchase"))
+    return returned.join(latest, [*same, "order_date"], "left").select(
+        *returned.columns,
+        F.col("purchase.bought_in").alias("purchase_order_id"),
+        F.col("purchase.bought_on").alias("purchase_date"),
+        F.datediff("order_date", "purchase.bought_on").alias("days_since"),
+    )
+
+
+RETURNS_TO_PURCHASES_SQL = """
+WITH r AS (SELECT row_number() OVER () AS i, row_id, order_id, order_date, customer_id, product_id, quantity
+           FROM store_orders WHERE quantity < 0),
+     m AS (SELECT r.i, p.order_id, p.order_date,
+                  row_number() OVER (PARTITION BY r.i ORDER BY p.order_date DESC, p.order_id) AS place
+           FROM r JOIN store_orders p ON p.quantity > 0 AND p.customer_id = r.customer_id
+                AND p.product_id = r.product_id AND p.order_date <= r.order_date)
+SELECT r.* EXCLUDE (i), m.order_id AS purchase_order_id, m.order_date AS purchase_date, r.order_date - m.order_date AS days_since
+FROM r LEFT JOIN m ON r.i = m.i AND m.place = 1
+"""
+
+
+def unusual_quantities(spark: SparkSession, tables_dir: str, width: int = 3) -> DataFrame:
+    """Order lines with far more or fewer units than usual for their sub-category, and the limits.
+
+    The limits lie ``width`` times the distance between the quartiles outside them. Quartiles are
+    values that occur: the smallest that a quarter, or three quarters, of the lines do not exceed.
+    """
+    if width < 0:
+        raise ValueError(f"width must not be negative: {width}")
+    sales = _sales(spark, tables_dir).select(*SALES_NAMES)
+    # The quartiles are taken from counts of equal quantities, which are few whatever the number of lines.
+    quartile = "percentile_disc({}) WITHIN GROUP (ORDER BY quantity)"
+    q1, q3 = (F.expr(quartile.format(share)).cast("bigint") for share in (0.25, 0.75))
+    usual = sales.where("quantity IS NOT NULL").groupBy(F.col("sub_category").alias("kind")).agg(q1.alias("q1"), q3.alias("q3"))
+    spread = width * (F.col("q3") - F.col("q1"))
+    limits = usual.select("kind", (F.col("q1") - spread).alias("lower_limit"), (F.col("q3") + spread).alias("upper_limit"))
+    outside = (F.col("quantity") < F.col("lower_limit")) | (F.col("quantity") > F.col("upper_limit"))
+    return join_small(sales, limits, F.col("sub_category").eqNullSafe(F.col("kind"))).where(outside).drop("kind")
+
+
+UNUSUAL_QUANTITIES_SQL = """
+WITH q AS (SELECT sub_category AS kind, quantile_disc(quantity, 0.25)::BIGINT AS q1, quantile_disc(quantity, 0.75)::BIGINT AS q3
+           FROM store_orders WHERE quantity IS NOT NULL GROUP BY 1)
+SELECT s.*, q1 - 3 * (q3 - q1) AS lower_limit, q3 + 3 * (q3 - q1) AS upper_limit
+FROM store_orders s JOIN q ON s.sub_category IS NOT DISTINCT FROM q.kind
+WHERE quantity < q1 - 3 * (q3 - q1) OR quantity > q3 + 3 * (q3 - q1)
+"""

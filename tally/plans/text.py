@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tally.functions.tokens import split_tokens
 from tally.operators import keywords as kw
-from tally.sources.tables import read_table
+from tally.operators.index import index_words, read_index, write_index
+from tally.sources.tables import fresh_dir, read_table
 
 DEFAULT_KEYWORDS = kw.DEFAULT_KEYWORDS
 DOCUMENT_KEYWORDS = ("the", "and")
@@ -147,6 +148,18 @@ FROM k JOIN s USING (file_name) JOIN d USING (word) JOIN e USING (word) GROUP BY
 """
 
 
+def word_index(spark: SparkSession, tables_dir: str, index_dir: str | None = None, mode: str = "errorifexists") -> DataFrame:
+    """Write a search index of the text files and read it back; :func:`tally.operators.index.look_up` finds a word in it."""
+    index_dir = index_dir or fresh_dir(spark, "word-index")
+    write_index(index_words(_lines(spark, tables_dir)), index_dir, mode)
+    return read_index(spark, index_dir)
+
+
+WORD_INDEX_SQL = f"""
+SELECT word, file_name, count(*) AS n_tokens, list_sort(list(DISTINCT line_no)) AS line_nos FROM ({TOKENS_SQL}) GROUP BY 1, 2
+"""
+
+
 def keyword_line_hits(spark: SparkSession, tables_dir: str, keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:
     """Lines holding at least one keyword, with their number of keyword tokens. No shuffle."""
     lines = _lines(spark, tables_dir)

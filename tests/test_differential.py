@@ -40,7 +40,12 @@ CASES = [
     (orders.products_bought_together, orders.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (orders.customer_retention, orders.CUSTOMER_RETENTION_SQL),
     (orders.monthly_sales_report, orders.MONTHLY_SALES_REPORT_SQL),
+    (orders.customer_rfm_scores, orders.CUSTOMER_RFM_SCORES_SQL),
+    (orders.returns_to_purchases, orders.RETURNS_TO_PURCHASES_SQL),
+    (orders.unusual_quantities, orders.UNUSUAL_QUANTITIES_SQL),
     (cleaning.sales_cleanup, cleaning.SALES_CLEANUP_SQL),
+    (cleaning.sales_fill_missing, cleaning.SALES_FILL_MISSING_SQL),
+    (text.word_index, text.WORD_INDEX_SQL),
     (text.file_search, text.FILE_SEARCH_SQL),
     (exports.export_column_types, exports.EXPORT_COLUMN_TYPES_SQL),
     (text.keyword_count, text.KEYWORD_COUNT_SQL),

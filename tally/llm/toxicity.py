@@ -1,7 +1,8 @@
 """Toxicity scores from a learned lexicon that also matches misspelled terms.
 
-The lexicon holds word beginnings that toxic training texts use far more often than others. It is
-kept as a trie, and a Levenshtein automaton runs over all its terms at once: a state is a set of
+The lexicon holds word beginnings that toxic training texts use far more often than others, whole
+words of three letters and, for scripts that put no spaces between words, strings of two to four
+characters from anywhere in a run; these two kinds are matched exactly. The beginnings are kept as a trie, and a Levenshtein automaton runs over all its terms at once: a state is a set of
 (trie node, edits so far), and states are worked out when a word first needs them. Each hit is
 weighed by the words around it, so that a quoted or reported term counts less than one aimed at a
 reader. A logistic model turns the weighted hits into a probability.
@@ -16,6 +17,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +25,14 @@ from tally.llm.common import Cache, fold, labelled_sample
 from tally.operators.joins import stored
 from tally.sources.tables import read_table
 
-WORD = re.compile(r"[^\W\d_]+")
+WORD = regex.compile(r"[\p{L}\p{M}]+")
 # Words with the digits and signs that stand in for letters.
-DISGUISED = re.compile(r"[@$]*[^\W_]+(?:[@$*!|+#]+[^\W_]+)*")
+DISGUISED = regex.compile(r"[@$]*[\p{L}\p{M}\p{N}]+(?:[@$*!|+#]+[\p{L}\p{M}\p{N}]+)*")
+# Thai and Lao, Burmese, Khmer, Japanese, Chinese and Korean: words are not, or not always, set apart.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af\U00020000-\U0003ffff]")
+UNSPACED_RUN = re.compile(UNSPACED.pattern + "+")
+# Characters of a term in such a script, at least and at most.
+FEWEST, MOST = 2, 4
 # Terms with fewer letters are matched with edits only against whole words, as too many words begin like them.
 WHOLE = 6
 END = "\0"
@@ -39,8 +46,24 @@ CONTEXT_CHARACTERS = 60
 
 
 def allowed_edits(term: str) -> int:
-    """One edit from four letters on, two from ten."""
-    return (len(term) >= 4) + (len(term) >= 10)
+    """One edit from four letters on, two from ten; none where words are not set apart."""
+    return 0 if UNSPACED.match(term) else (len(term) >= 4) + (len(term) >= 10)
+
+
+def by_script(low: str) -> tuple[str, list[tuple[int, int]]]:
+    """The text with a space for each character of an unspaced script, and where runs of these are."""
+    if not UNSPACED.search(low):
+        return low, []
+    return UNSPACED.sub(" ", low), [m.span() for m in UNSPACED_RUN.finditer(low)]
+
+
+def term_parts(word: str) -> set[str]:
+    """The terms that a word, or a run of an unspaced script, could be found by."""
+    if UNSPACED.match(word):
+        return {word[i : i + k] for k in range(FEWEST, MOST + 1) for i in range(len(word) - k + 1)}
+    if len(word) == SHORTEST - 1:
+        return {word}
+    return {word[:k] for k in range(SHORTEST, min(len(word), LONGEST) + 1)}
 
 
 class Automaton:
@@ -144,11 +167,19 @@ class ToxicityModel:
     def matcher(self) -> Cache:
         """(term number, edits) by word, or None; two neighbouring letters that changed places are one edit."""
         short = [n for n, t in enumerate(self.terms) if len(t) < WHOLE and self.edits[n]]
-        exact = Automaton(self.terms, [0] * len(self.terms))
-        beginnings = Automaton(self.terms, [0 if len(t) < WHOLE else k for t, k in zip(self.terms, self.edits, strict=True)])
+        # Terms that are no beginnings are looked up, and cannot be reached in the automata.
+        looked_up = {t: n for n, t in enumerate(self.terms) if len(t) < SHORTEST or UNSPACED.match(t)}
+        terms = [t + END if t in looked_up else t for t in self.terms]
+        exact = Automaton(terms, [0] * len(terms))
+        beginnings = Automaton(terms, [0 if len(t) < WHOLE else k for t, k in zip(self.terms, self.edits, strict=True)])
         whole = Automaton([self.terms[n] + END for n in short], [self.edits[n] for n in short])
 
         def match(word: str) -> tuple[int, int] | None:
+            if UNSPACED.match(word):
+                number = next((looked_up[word[:k]] for k in range(MOST, FEWEST - 1, -1) if word[:k] in looked_up), None)
+                return None if number is None else (number, 0)
+            if word in looked_up:
+                return looked_up[word], 0
             if word in self.ordinary:
                 return exact.match(word)
             if found := beginnings.match(word):
@@ -166,23 +197,33 @@ class ToxicityModel:
     def features(self, text: str | None, matcher: Cache) -> tuple[list[float], list[tuple[int, int, str, int]]]:
         """Seven numbers that describe the hits of a text, and the hits: (start, end, term, edits)."""
         low = (text or "").lower()
-        words = WORD.findall(low)
+        spaced, runs = by_script(low)
+        words = WORD.findall(spaced)
         hits = []
-        if any(map(matcher.__getitem__, {*words, *DISGUISED.findall(low)})):
-            for m in DISGUISED.finditer(low):
+        if any(map(matcher.__getitem__, {*words, *DISGUISED.findall(spaced)})):
+            for m in DISGUISED.finditer(spaced):
                 # Where the whole is no term, its runs of letters may be.
-                for part in [m] if matcher[m[0]] else WORD.finditer(low, m.start(), m.end()):
+                for part in [m] if matcher[m[0]] else WORD.finditer(spaced, m.start(), m.end()):
                     if found := matcher[part[0]]:
                         hits.append((part.start(), part.end(), *found))
+        for at, end in runs:
+            while at < end:
+                found = matcher[low[at : min(at + MOST, end)]]
+                size = len(self.terms[found[0]]) if found else 1
+                if found:
+                    hits.append((at, at + size, *found))
+                at += size
         exact, fuzzy, distinct = 0.0, 0.0, {}
         for start, end, term, edits in hits:
             value = self.odds[term] * context_weight(low, start, end)
             exact, fuzzy = (exact + value, fuzzy) if not edits else (exact, fuzzy + value)
             distinct[low[start:end]] = max(value if not edits else value / 2, distinct.get(low[start:end], 0))
         strongest = sorted(distinct.values(), reverse=True)
-        size = np.log1p(len(words))
-        row = [np.log1p(exact), np.log1p(fuzzy), *(strongest + [0, 0])[:2], np.log1p(len(distinct)), 100 * sum(distinct.values()) / (len(words) + 20), size if distinct else 0.0]
-        return [float(x) for x in row], [(s, e, self.terms[t], k) for s, e, t, k in hits]
+        # A character of an unspaced script counts as half a word.
+        n_words = len(words) + sum(end - start for start, end in runs) / 2
+        size = np.log1p(n_words)
+        row = [np.log1p(exact), np.log1p(fuzzy), *(strongest + [0, 0])[:2], np.log1p(len(distinct)), 100 * sum(distinct.values()) / (n_words + 20), size if distinct else 0.0]
+        return [float(x) for x in row], [(s, e, self.terms[t], k) for s, e, t, k in sorted(hits)]
 
     def probability(self, rows: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(rows @ self.coefficients + self.intercept, -50, 50)))
@@ -196,7 +237,10 @@ def _count_beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     docs, counts = Counter(), Counter()
     for batch in batches:
         for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist(), strict=True):
-            own = Counter((w[:k], label) for w in set(WORD.findall(text.lower())) for k in range(SHORTEST, min(len(w), LONGEST) + 1))
+            low = text.lower()
+            spaced, runs = by_script(low)
+            own = Counter((part, label) for w in set(WORD.findall(spaced)) for part in term_parts(w))
+            own.update(dict.fromkeys(((part, label) for start, end in runs for part in term_parts(low[start:end])), 1))
             docs.update(own.keys())
             counts.update(own)
             if len(counts) > 500_000:
@@ -206,11 +250,11 @@ def _count_beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def learn_terms(sample: DataFrame) -> tuple[list[str], list[float]]:
-    """Word beginnings that tell toxic texts, with the log-odds of meeting one in a toxic text.
+    """Terms that tell toxic texts, with the log-odds of meeting one in a toxic text.
 
     Candidates are ranked by their log-likelihood ratio, and stay when it is so high that among all
     of them chance would reach it in one of twenty samples. So a language with few toxic texts gets
-    terms too. Of beginnings that contain each other, only the best one stays, the longest among equals.
+    terms too. Of terms that contain each other, only the best one stays, the longest among equals.
     """
     totals = {r["label"]: r["n"] for r in sample.groupBy("label").agg(F.count("*").alias("n")).collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
@@ -232,12 +276,12 @@ def learn_terms(sample: DataFrame) -> tuple[list[str], list[float]]:
         .collect()
     )
     chosen: dict[str, float] = {}
-    beginnings: set[str] = set()
+    inside: set[str] = set()
     for row in best:
-        own = {row["term"][:k] for k in range(SHORTEST, len(row["term"]) + 1)}
-        if row["term"] not in beginnings and chosen.keys().isdisjoint(own):
+        own = term_parts(row["term"])
+        if row["term"] not in inside and chosen.keys().isdisjoint(own):
             chosen[row["term"]] = row["odds"]
-            beginnings |= own
+            inside |= own
     return list(chosen), list(chosen.values())
 
 

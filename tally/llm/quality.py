@@ -9,20 +9,20 @@ with one temperature on training texts that the network has not seen.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.llm.common import Cache, fold, labelled_sample
 from tally.sources.tables import read_table
 
-TOKEN = re.compile(r"[^\W\d_]+|\d+|\n|[^\w\s]+")
+TOKEN = regex.compile(r"[\p{L}\p{M}]+|\d+|\n|[^\w\s]+")
 BUCKETS = 1 << 15
 WIDTH = 64
 WINDOW = 2

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime
 
-from tally.plans import exports, sales
+from tally.plans import exports, sales, text
 from tally.sources.schema import SALES_NAMES
 
 
@@ -29,3 +29,22 @@ def test_export_line_counts(spark, tmp_path):
     table.write.parquet(str(tmp_path / "export_lines.parquet"))
     got = exports.export_line_counts(spark, str(tmp_path)).collect()
     assert sorted(tuple(r) for r in got) == [("a", t, 3, 2), ("b", t, 3, 1)]
+
+
+def test_scores_by_year_and_per_band(spark, tmp_path):
+    # Two cities over two years, a return, a country without quantities and a record without a country.
+    lines = [("United States", "A", 2015, 10), ("United States", "B", 2015, 5), ("United States", "B", 2015, -1), ("United States", "B", 2016, 3), ("Chad", "C", 2016, None), (None, "D", 2016, 9)]
+    rows = [(c, "S", city, datetime.date(y, 12, 31), q) for c, city, y, q in lines]
+    spark.createDataFrame(rows, "country string, state string, city string, order_date date, quantity int").write.parquet(str(tmp_path / "store_orders.parquet"))
+    by_year = {(r.year, r.city): (r.orders, r.max_orders, r.score_orders) for r in sales.city_score_by_year(spark, str(tmp_path)).collect()}
+    assert by_year == {(2015, "A"): (10, 10, 10), (2015, "B"): (4, 10, 4), (2016, "B"): (3, 3, 10)}
+    bands = {tuple(r) for r in sales.score_histogram(spark, str(tmp_path)).collect()}
+    assert bands == {("United States", 10, 1), ("United States", 7, 1), ("Chad", None, 1)}
+
+
+def test_token_stats_by_file(spark, tmp_path):
+    # Inner empty tokens count, trailing ones do not; an empty line has one token, one of spaces none.
+    lines = [("a", "x  y "), ("a", "   "), ("a", ""), ("b", "  ")]
+    spark.createDataFrame(lines, "file_name string, value string").write.parquet(str(tmp_path / "text_lines.parquet"))
+    got = sorted((r.file_name, r.n_lines, r.n_tokens, r.n_empty_tokens, r.n_distinct_tokens) for r in text.token_stats_by_file(spark, str(tmp_path)).collect())
+    assert got == [("a", 3, 4, 2, 3), ("b", 1, 0, 0, 0)]

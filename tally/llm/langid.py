@@ -32,12 +32,14 @@ ORDER = 4
 DISCOUNT = 0.75
 # Grams with this share of their language's grams or more have their scores worked out beforehand.
 FREQUENT = 1 << 18
-# Distinct texts of each language that its rejection limit is measured on, about.
-MEASURED = 2000
+# Marks the models of all texts; those of either half of the texts have 1 and 2.
+WHOLE = 0
 UNDETERMINED = "und"
 NOT_LETTERS = regex.compile(r"[^\p{L}\p{M}]+")
 # Characters scored at once, which bounds the memory of a task for texts of any length.
 SLICE = 1 << 19
+# Grams that a task holds before it counts some of them.
+HELD = 1 << 23
 
 
 def letters(text: str | None) -> np.ndarray:
@@ -127,8 +129,8 @@ class LanguageModels:
     """The models of all languages and, for quick scoring, one table of the frequent grams' scores.
 
     ``mean`` and ``spread`` are the mean and standard deviation per character of the log-probability
-    that a language's model gives to texts of the language that it was not estimated from; they
-    calibrate the rejection. Models in a ``file`` are opened again wherever this object is sent.
+    that all texts of a language get from models that they were not counted in; they calibrate the
+    rejection. Models in a ``file`` are opened again wherever this object is sent.
     """
 
     languages: list[str]
@@ -188,35 +190,41 @@ class LanguageModels:
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial counts of each model's grams; the model with the most is given out when ``HELD`` are waiting."""
+    waiting: dict[tuple[int, str], list[np.ndarray]] = {}
+    sizes: dict[tuple[int, str], int] = {}
+
+    def count(model: tuple[int, str]) -> pa.RecordBatch:
+        del sizes[model]
+        keys, counts = np.unique(np.concatenate(waiting.pop(model)), return_counts=True)
+        half, lang = (pa.array([x] * len(keys), kind) for x, kind in zip(model, (pa.int32(), pa.string()), strict=True))
+        return pa.record_batch([half, lang, pa.array(keys.view(np.int64)), pa.array(counts.astype(np.int64))], ["half", "lang", "gram", "n"])
+
     for batch in batches:
-        texts: dict[str, list[np.ndarray]] = {}
-        for text, lang in zip(batch["text"].to_pylist(), batch["lang"].to_pylist(), strict=True):
-            texts.setdefault(lang, []).append(letters(text))
-        for lang, codes in texts.items():
-            size, group = 0, []
-            for i, one in enumerate(codes):
-                group.append(grams(one))
-                size += len(group[-1])
-                if size and (size >= 4 * SLICE or i == len(codes) - 1):
-                    keys, counts = np.unique(np.concatenate(group), return_counts=True)
-                    yield pa.record_batch([pa.array([lang] * len(keys)), pa.array(keys.view(np.int64)), pa.array(counts.astype(np.int64))], ["lang", "gram", "n"])
-                    size, group = 0, []
+        for half, lang, text in zip(*(batch[c] for c in ("half", "lang", "text")), strict=True):
+            found, model = grams(letters(text.as_py())), (half.as_py(), lang.as_py())
+            waiting.setdefault(model, []).append(found)
+            sizes[model] = sizes.get(model, 0) + len(found)
+            if sum(sizes.values()) >= HELD:
+                yield count(max(sizes, key=sizes.get))
+    for model in list(sizes):
+        yield count(model)
 
 
 def open_models(path: str, ends: list[int]) -> list[CharacterModel]:
-    """Map saved models into memory; tasks of one machine share their pages."""
-    tables = np.split(np.asarray(np.load(path, mmap_mode="r")), ends[:-1], axis=1)
+    """Map saved models into memory, as many as ``ends`` tells of; tasks of one machine share their pages."""
+    tables = np.split(np.asarray(np.load(path, mmap_mode="r")), ends, axis=1)[:-1]
     return [CharacterModel(tables[i : i + 2 * ORDER]) for i in range(0, len(tables), 2 * ORDER)]
 
 
 def _all_tables(counts: DataFrame) -> DataFrame:
-    """The tables of :class:`CharacterModel` as rows of (lang, part, gram, n, kinds)."""
+    """The tables of :class:`CharacterModel` as rows of (half, lang, part, gram, n, kinds)."""
     tables = []
     for n in range(ORDER, 0, -1):
-        contexts = counts.groupBy("lang", F.shiftrightunsigned("gram", 16).alias("gram")).agg(F.sum("n").alias("n"), F.count("*").alias("kinds"))
+        contexts = counts.groupBy("half", "lang", F.shiftrightunsigned("gram", 16).alias("gram")).agg(F.sum("n").alias("n"), F.count("*").alias("kinds"))
         for table in (counts.withColumn("kinds", F.lit(0).cast("long")), contexts):
-            tables.append(table.select("lang", F.lit(len(tables)).alias("part"), "gram", "n", "kinds"))
-        counts = counts.groupBy("lang", F.col("gram").bitwiseAND(F.lit(int(_last(n - 1))).cast("long")).alias("gram")).agg(F.count("*").alias("n"))
+            tables.append(table.select("half", "lang", F.lit(len(tables)).alias("part"), "gram", "n", "kinds"))
+        counts = counts.groupBy("half", "lang", F.col("gram").bitwiseAND(F.lit(int(_last(n - 1))).cast("long")).alias("gram")).agg(F.count("*").alias("n"))
     out = tables[0]
     for table in tables[1:]:
         out = out.unionByName(table)
@@ -229,41 +237,46 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array([block.tobytes()], pa.binary())], ["block"])
 
 
-def _measure(known: DataFrame, models: LanguageModels) -> None:
-    """Set ``mean`` and ``spread`` from labelled texts, each scored without its own counts and those of its copies."""
-    distinct = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.approx_count_distinct("text").alias("n")).collect()}
-    share = F.create_map(*(F.lit(x) for lang in models.languages for x in (lang, MEASURED / max(1, distinct[lang]))))
-    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
-    shared = known.sparkSession.sparkContext.broadcast(models)
+def _measure(counts: DataFrame, models: LanguageModels, names: list[tuple[int, str]], ends: list[int]) -> None:
+    """Set ``mean`` and ``spread`` from all counted texts, each half of them scored by the other half's model."""
+    file = models.file
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_language = dict(zip(shared.value.languages, shared.value.models, strict=True))
+        saved = dict(zip(names, open_models(SparkFiles.get(file), ends), strict=True))
         for batch in batches:
+            halves, langs = batch["half"].to_numpy(), batch["lang"].dictionary_encode()
+            grams, times = batch["gram"].to_numpy().view(np.uint64), batch["n"].to_numpy().astype(np.float64)
             rows = []
-            for lang, text, copies in zip(*(batch[c].to_pylist() for c in ("lang", "text", "copies")), strict=True):
-                own, times = np.unique(grams(letters(text)), return_counts=True)
-                if len(own):
-                    p = by_language[lang].log_probability(own, times * copies)
-                    rows.append((lang, float(times.sum()), float(times @ p), float(times @ p**2)))
+            for i, lang in enumerate(langs.dictionary.to_pylist()):
+                for half in (1, 2):
+                    own = (langs.indices.to_numpy() == i) & (halves == half)
+                    other = saved.get((3 - half, lang))
+                    # Without a text in the other half, every character is equally likely.
+                    p = other.log_probability(grams[own]) if other else np.full(own.sum(), -np.log(0xFFFF))
+                    rows.append((lang, float(times[own].sum()), float(times[own] @ p), float(times[own] @ p**2)))
             yield pa.record_batch([pa.array([r[i] for r in rows], kind) for i, kind in enumerate([pa.string()] + [pa.float64()] * 3)], ["lang", "n", "p", "squares"])
 
-    scored = chosen.groupBy("lang", "text").agg(F.count("*").alias("copies")).mapInArrow(score, "lang string, n double, p double, squares double")
+    scored = counts.select("half", "lang", "gram", "n").mapInArrow(score, "lang string, n double, p double, squares double")
     sums = {r["lang"]: r for r in scored.groupBy("lang").agg(*(F.sum(c).alias(c) for c in ("n", "p", "squares"))).collect()}
-    # A language of which no text with letters was measured gets the figures of all others together.
-    every = {c: sum(r[c] for r in sums.values()) or 1.0 for c in ("n", "p", "squares")}
-    n, p, squares = (np.array([sums.get(x, every)[c] for x in models.languages]) for c in ("n", "p", "squares"))
+    n, p, squares = (np.array([sums[x][c] for x in models.languages]) for c in ("n", "p", "squares"))
     models.mean = p / n
     models.spread = np.maximum(squares / n - models.mean**2, 0) ** 0.5
 
 
 def fit_languages(texts: DataFrame) -> LanguageModels:
-    """Models from all rows of (text, lang) that have a language, with all their grams."""
-    known = texts.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", "lang")
+    """Models from all rows of (text, lang) that have a language, with all their grams.
+
+    The texts are also counted in two halves, for the rejection limits. Copies of a text are in the same half.
+    """
+    known = texts.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    known = known.select("text", "lang", (F.pmod(F.xxhash64("text"), F.lit(2)) + 1).cast("int").alias("half"))
     counts = stored(
-        known.mapInArrow(_count_grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+        known.mapInArrow(_count_grams, "half int, lang string, gram long, n long").groupBy("half", "lang", "gram").agg(F.sum("n").alias("n"))
     )
-    tables = stored(_all_tables(counts))
-    sizes = tables.groupBy("lang", "part").agg(F.count("*").alias("rows"), F.sum("n").alias("total")).orderBy("lang", "part").collect()
+    whole = counts.groupBy(F.lit(WHOLE).alias("half"), "lang", "gram").agg(F.sum("n").alias("n"))
+    tables = stored(_all_tables(whole.unionByName(counts)))
+    order = ["half", "lang", "part"]
+    sizes = tables.groupBy(order).agg(F.count("*").alias("rows"), F.sum("n").alias("total")).orderBy(order).collect()
     if not sizes:
         return LanguageModels.fit({})
     ends = np.cumsum([r["rows"] for r in sizes]).tolist()
@@ -273,18 +286,18 @@ def fit_languages(texts: DataFrame) -> LanguageModels:
     path = os.path.join(folder, name)
     data = np.lib.format.open_memmap(path, "w+", np.int64, (3, ends[-1]))
     at = 0
-    for row in tables.orderBy("lang", "part", "gram").select("gram", "n", "kinds").mapInArrow(_pack, "block binary").toLocalIterator():
+    for row in tables.orderBy(*order, "gram").select("gram", "n", "kinds").mapInArrow(_pack, "block binary").toLocalIterator():
         block = np.frombuffer(row["block"], np.int64).reshape(3, -1)
         data[:, at : at + block.shape[1]] = block
         at += block.shape[1]
     data.flush()
     texts.sparkSession.sparkContext.addFile(path)
-    languages = [r["lang"] for r in sizes if r["part"] == 0]
-    models = dict(zip(languages, open_models(path, ends), strict=True))
-    least = {r["lang"]: r["total"] / FREQUENT for r in sizes if r["part"] == 0}
+    longest = [r for r in sizes if r["part"] == 0]
+    least = {r["lang"]: r["total"] / FREQUENT for r in longest if r["half"] == WHOLE}
+    models = dict(zip(least, open_models(path, ends[: len(least) * 2 * ORDER]), strict=True))
     frequent = [m.tables[0][0][m.tables[0][1] >= least[x]].view(np.uint64) for x, m in models.items()]
-    fitted = LanguageModels.fit(models, np.concatenate(frequent), file=name, ends=ends)
-    _measure(known.where(F.col("lang").isin(languages)), fitted)
+    fitted = LanguageModels.fit(models, np.concatenate(frequent), file=name, ends=ends[: len(least) * 2 * ORDER])
+    _measure(counts, fitted, [(r["half"], r["lang"]) for r in longest], ends)
     return fitted
 
 
@@ -300,7 +313,7 @@ def identify_languages(documents: DataFrame, models: LanguageModels, margin: flo
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shared.value.predict(text, margin) for text in batch["text"].to_pylist()]
+            found = [shared.value.predict(text.as_py(), margin) for text in batch["text"]]
             kinds = (pa.string(), pa.float64(), pa.float64(), pa.bool_())
             added = [pa.array([x[i] for x in found], kind) for i, kind in enumerate(kinds)]
             yield pa.record_batch([*batch.columns, *added], [*batch.schema.names, *ADDED])

@@ -27,8 +27,9 @@ from tally.sources.tables import fresh_dir, read_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the labelled languages; the models come from the documents themselves."""
     models = fit_languages(docs.where(training_rows()))
-    judged = identify_languages(docs.select(F.struct("*").alias("row"), "text"), models)
-    return judged.where("not rejected").select("row.*")
+    others = F.struct([c for c in docs.columns if c != "text"]).alias("row")
+    judged = identify_languages(docs.select(others, "text"), models)
+    return judged.where("not rejected").select("row.*", "text").select(docs.columns)
 
 
 def keep_distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

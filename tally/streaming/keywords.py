@@ -12,7 +12,6 @@ replayed batch harmless; :func:`tally.streaming.landing.latest_snapshot` reads t
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tally.operators.keywords import DEFAULT_KEYWORDS, matching_tokens
-from tally.streaming.landing import landing_stream, publish_snapshots, text_stream
+from tally.streaming.landing import landing_stream, publish_snapshots, shuffle_partitions, text_stream
 
 TEXT_LINES_SCHEMA = T.StructType(
     [
@@ -37,21 +36,6 @@ TEXT_LINES_SCHEMA = T.StructType(
 STATE_PARTITIONS = 8
 
 
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, n: int | None):
-    """Set the shuffle partition count while a query starts; the query keeps its own copy."""
-    if n is None:
-        yield
-        return
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(n))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
 def _start(
     counts: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool, state_partitions: int | None
 ) -> StreamingQuery:
@@ -61,7 +45,7 @@ def _start(
         .foreachBatch(publish_snapshots(output_dir))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    with _shuffle_partitions(counts.sparkSession, state_partitions):
+    with shuffle_partitions(counts.sparkSession, state_partitions):
         return writer.start()
 
 

op8_language: find letters by a table of code points

Symptom: Guessing languages takes most of its CPU in Python, about a sixth of the scoring time in one regular expression that finds the letters.
Evidence: Over 6,000 texts of 3,400 characters on average, turning text into letters took 1.91 s of 12.4 s of CPU; counting grams for the models does the same for every labelled text.
Fix: Look up whether a character is a letter or a mark in a table that each process makes once from the same regular expression; letters come out as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1181 -> 641 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 67 -> 24 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 9266 -> 3649 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 181 -> 56 s, peak JVM execution memory of a task 70 -> 70 MB; with hot keys, at 0.6 GB of input CPU 724 -> 440 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 42 -> 13 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -9,6 +9,7 @@ memory. A text gets the language whose model gives it the lowest cross-entropy p
 from __future__ import annotations
 
 import atexit
+import functools
 import os
 import shutil
 import tempfile
@@ -35,19 +36,33 @@ FREQUENT = 1 << 18
 # Marks the models of all texts; those of either half of the texts have 1 and 2.
 WHOLE = 0
 UNDETERMINED = "und"
-NOT_LETTERS = regex.compile(r"[^\p{L}\p{M}]+")
+LETTERS = regex.compile(r"[\p{L}\p{M}]+")
 # Characters scored at once, which bounds the memory of a task for texts of any length.
 SLICE = 1 << 19
 # Grams that a task holds before it counts some of them.
 HELD = 1 << 23
 
 
+@functools.cache
+def _is_letter() -> np.ndarray:
+    """For every code point, whether it is a letter or a combining mark."""
+    table = np.zeros(0x110000, bool)
+    for run in LETTERS.finditer("".join(map(chr, range(len(table))))):
+        table[run.start() : run.end()] = True
+    return table
+
+
 def letters(text: str | None) -> np.ndarray:
     """The text's lower-case letters as 16-bit codes, with one space between runs and at both ends."""
-    words = NOT_LETTERS.sub(" ", (text or "").lower()).strip()
-    if not words or not any(map(str.isalpha, words)):
+    codes = np.frombuffer(f" {(text or '').lower()} ".encode("utf-32-le", "replace"), np.uint32)
+    kept = _is_letter()[codes]
+    codes = np.where(kept, codes, ord(" "))
+    # Of other characters, the one that starts the text stays and those right after a letter.
+    kept[1:] |= kept[:-1]
+    kept[0] = True
+    codes = codes[kept]
+    if not any(chr(code).isalpha() for code in codes):
         return np.empty(0, np.uint64)
-    codes = np.frombuffer(f" {words} ".encode("utf-32-le", "replace"), np.uint32)
     return np.where(codes > 0xFFFF, codes % 0xFFFF, codes).astype(np.uint64)
 
 

@@ -66,6 +66,19 @@ def term_parts(word: str) -> set[str]:
     return {word[:k] for k in range(SHORTEST, min(len(word), LONGEST) + 1)}
 
 
+class State(dict):
+    """The next state and the closest term that ends there, by letter; a letter is worked out when first met."""
+
+    def __init__(self, automaton: Automaton, nodes: tuple):
+        super().__init__()
+        self.automaton = automaton
+        self.nodes = nodes
+
+    def __missing__(self, letter: str) -> tuple[State, tuple[int, int] | None]:
+        found = self[letter] = self.automaton.follow(self, letter)
+        return found
+
+
 class Automaton:
     """Matches the beginning of a word against all terms within their allowed edits.
 
@@ -90,8 +103,19 @@ class Automaton:
                 node = self.children[node][letter]
                 self.most[node] = max(self.most[node], edits[number])
             self.ends[node] = number
-        self.start = self._closed({0: 0})
-        self.steps: dict[tuple, tuple] = {}
+        self.first = self._closed({0: 0})
+        self.forget()
+
+    def forget(self) -> None:
+        """Start again without states."""
+        self.steps = 0
+        self.states: dict[tuple, State] = {}
+        self.start = self.state(self.first)
+
+    def state(self, nodes: tuple) -> State:
+        if nodes not in self.states:
+            self.states[nodes] = State(self, nodes)
+        return self.states[nodes]
 
     def _closed(self, nodes: dict[int, int]) -> tuple:
         """The state after skipping letters of terms, as far as the edits reach."""
@@ -117,21 +141,25 @@ class Automaton:
                     after[child] = min(after.get(child, 99), cost)
         return self._closed(after)
 
+    def follow(self, state: State, letter: str) -> tuple[State, tuple[int, int] | None]:
+        """The state after a letter, and (edits, term number) of the closest term that ends there."""
+        if self.steps >= 200_000:
+            self.forget()
+        self.steps += 1
+        # All letters that no term has here lead to the same state.
+        if letter and not any(letter in self.children[node] for node, _ in state.nodes):
+            return state[""]
+        after = self._step(state.nodes, letter)
+        hits = [(spent, self.ends[n]) for n, spent in after if self.ends[n] is not None and spent <= self.edits[self.ends[n]]]
+        return self.state(after), min(hits, default=None)
+
     def match(self, word: str) -> tuple[int, int] | None:
         state, best = self.start, None
         for letter in word:
-            key = (state, letter)
-            found = self.steps.get(key)
-            if found is None:
-                if len(self.steps) > 200_000:
-                    self.steps.clear()
-                after = self._step(state, letter)
-                hits = [(spent, self.ends[n]) for n, spent in after if self.ends[n] is not None and spent <= self.edits[self.ends[n]]]
-                found = self.steps[key] = (after, min(hits, default=None))
-            state, hit = found
+            state, hit = state[letter]
             if hit and (best is None or hit[0] <= best[0]):
                 best = hit
-            if not state:
+            if not state.nodes:
                 break
         return best and (best[1], best[0])
 
@@ -172,6 +200,7 @@ class ToxicityModel:
         terms = [t + END if t in looked_up else t for t in self.terms]
         exact = Automaton(terms, [0] * len(terms))
         beginnings = Automaton(terms, [0 if len(t) < WHOLE else k for t, k in zip(self.terms, self.edits, strict=True)])
+        starts = {t[:SHORTEST] for t in terms}
         whole = Automaton([self.terms[n] + END for n in short], [self.edits[n] for n in short])
 
         def match(word: str) -> tuple[int, int] | None:
@@ -187,7 +216,8 @@ class ToxicityModel:
             if found := whole.match(word + END):
                 return short[found[0]], max(1, found[1])
             for i in range(min(len(word), LONGEST) - 1):
-                found = exact.match(word[:i] + word[i + 1] + word[i] + word[i + 2 :])
+                swapped = word[:i] + word[i + 1] + word[i] + word[i + 2 :]
+                found = exact.match(swapped) if swapped[:SHORTEST] in starts else None
                 if found and self.edits[found[0]]:
                     return found[0], 1
             return None
@@ -199,13 +229,15 @@ class ToxicityModel:
         low = (text or "").lower()
         spaced, runs = by_script(low)
         words = WORD.findall(spaced)
+        plain = set(words)
+        terms = {word: found for word in plain.union(DISGUISED.findall(spaced)) if (found := matcher[word])}
         hits = []
-        if any(map(matcher.__getitem__, {*words, *DISGUISED.findall(spaced)})):
+        if terms:
             for m in DISGUISED.finditer(spaced):
-                # Where the whole is no term, its runs of letters may be.
-                for part in [m] if matcher[m[0]] else WORD.finditer(spaced, m.start(), m.end()):
-                    if found := matcher[part[0]]:
-                        hits.append((part.start(), part.end(), *found))
+                if m[0] in terms:
+                    hits.append((m.start(), m.end(), *terms[m[0]]))
+                elif m[0] not in plain:  # its runs of letters may be terms
+                    hits.extend((part.start(), part.end(), *terms[part[0]]) for part in WORD.finditer(spaced, m.start(), m.end()) if part[0] in terms)
         for at, end in runs:
             while at < end:
                 found = matcher[low[at : min(at + MOST, end)]]
